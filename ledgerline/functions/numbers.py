@@ -35,7 +35,7 @@ def parse_fixed_decimal(c: Column, precision: int, scale: int) -> Column:
     Null when the text does not match or the value does not fit.
     """
     t = F.trim(c)
-    wide = t.try_cast(f"decimal(38,{min(scale + 10, 38 - 1)})")
+    wide = t.try_cast("decimal(38,18)")
     return F.when(
         t.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"),
         F.round(wide, scale).try_cast(f"decimal({precision},{scale})"),
