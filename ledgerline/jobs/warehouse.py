@@ -59,6 +59,15 @@ def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_messages(messages(spark, tables_dir))
 
 
+def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that do not decode to a JSON object, written to their own table."""
+    from ledgerline.streaming.sales import quarantine_rows
+
+    ensure_database(spark, WAREHOUSE_DB)
+    replace_table(quarantine_rows(messages(spark, tables_dir)), f"{WAREHOUSE_DB}.quarantined_messages")
+    return spark.table(f"{WAREHOUSE_DB}.quarantined_messages")
+
+
 def write_star(spark: SparkSession, star: Star, database: str = WAREHOUSE_DB) -> Star:
     """Replace the six star tables in ``database`` and return them as stored."""
     ensure_database(spark, database)

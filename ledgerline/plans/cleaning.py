@@ -159,3 +159,11 @@ DECODE_SALES_MESSAGES_SQL = (
 CLEAN_SALES_LINES_SQL = (
     CLEAN_LINES_CTE + "SELECT topic, msg_partition, msg_offset, " + ", ".join(SALES_COLUMNS) + " FROM clean"
 )
+
+MALFORMED_MESSAGE_REPORT_SQL = (
+    "WITH raw AS (SELECT topic, msg_partition, msg_offset, msg_ts, msg_value, try(decode(msg_value)) AS t FROM sales_messages),\n"
+    "v AS (SELECT *, CASE WHEN json_valid(t) THEN t END AS j FROM raw),\n"
+    "k AS (SELECT *, CASE WHEN msg_value IS NULL OR octet_length(msg_value) = 0 THEN 'empty' "
+    "WHEN j IS NULL THEN 'not_json' WHEN json_type(j) <> 'OBJECT' THEN 'not_object' END AS reason FROM v)\n"
+    "SELECT topic, msg_partition, msg_offset, msg_ts, t AS value_text, reason FROM k WHERE reason IS NOT NULL"
+)

@@ -199,7 +199,7 @@ _DAYNUM = "(year({d}) * 10000 + month({d}) * 100 + day({d}))"
 _POSTAL_SQL = "CASE WHEN regexp_full_match(trim(postal_code, ' '), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(postal_code, ' ') AS INTEGER) END"
 _LOCATION_ID_SQL = stable_id_sql("city", "state", "country", _POSTAL_SQL, "market", "region")
 
-DIM_DATE_SQL = CLEAN_LINES_CTE + (
+_DIM_DATE_BODY = (
     "SELECT CAST(coalesce(" + _DAYNUM.format(d="full_date") + ", 0) AS BIGINT) * 10 + "
     "CASE order_type WHEN 'Order' THEN 1 ELSE 2 END AS date_id, full_date, "
     "CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month, "
@@ -207,16 +207,18 @@ DIM_DATE_SQL = CLEAN_LINES_CTE + (
     "SELECT DISTINCT order_date AS full_date, 'Order' AS order_type FROM clean "
     "UNION SELECT DISTINCT ship_date, 'Ship' FROM clean)"
 )
+DIM_DATE_SQL = CLEAN_LINES_CTE + _DIM_DATE_BODY
 
 DIM_PRODUCT_SQL = CLEAN_LINES_CTE + _latest_sql("product_id", ["product_name", "category", "sub_category"])
 DIM_CUSTOMER_SQL = CLEAN_LINES_CTE + _latest_sql("customer_id", ["customer_name", "segment"])
 DIM_ORDER_SQL = CLEAN_LINES_CTE + _latest_sql("order_id", ["order_priority", "ship_mode"])
 
-DIM_LOCATION_SQL = CLEAN_LINES_CTE + (
-    ", addr AS (SELECT DISTINCT city, state, country, " + _POSTAL_SQL + " AS postal_code, market, region FROM clean)\n"
+_DIM_LOCATION_BODY = (
     "SELECT " + stable_id_sql("city", "state", "country", "postal_code", "market", "region")
-    + " AS location_id, city, state, country, postal_code, market, region FROM addr"
-).replace("\n, addr", ", addr", 1)
+    + " AS location_id, city, state, country, postal_code, market, region FROM (SELECT DISTINCT city, state, "
+    "country, " + _POSTAL_SQL + " AS postal_code, market, region FROM clean)"
+)
+DIM_LOCATION_SQL = CLEAN_LINES_CTE + _DIM_LOCATION_BODY
 
 _FACT_SELECT = (
     "SELECT CASE WHEN order_date IS NOT NULL THEN CAST(" + _DAYNUM.format(d="order_date")
@@ -228,21 +230,46 @@ _FACT_SELECT = (
 FACT_SALES_SQL = CLEAN_LINES_CTE + _FACT_SELECT
 
 
+_STAR_CTES = (
+    ", fact AS (" + _FACT_SELECT + "),\n"
+    "dd AS (" + _DIM_DATE_BODY + "),\n"
+    "dp AS (" + _latest_sql("product_id", ["product_name", "category", "sub_category"]) + "),\n"
+    "dc AS (" + _latest_sql("customer_id", ["customer_name", "segment"]) + "),\n"
+    "dor AS (" + _latest_sql("order_id", ["order_priority", "ship_mode"]) + "),\n"
+    "dl AS (" + _DIM_LOCATION_BODY + "),\n"
+    "agg AS (SELECT date_id, customer_id, product_id, CAST(sum(quantity) AS BIGINT) AS quantity, "
+    "CAST(sum(CAST(sales AS DECIMAL(30,4))) AS DOUBLE) AS sales, "
+    "CAST(sum(CAST(profit AS DECIMAL(30,4))) AS DOUBLE) AS profit FROM fact "
+    "WHERE date_id IS NOT NULL GROUP BY ALL),\n"
+    "mart AS (SELECT " + stable_id_sql("agg.date_id", "agg.customer_id", "agg.product_id")
+    + " AS id, agg.date_id, agg.customer_id, agg.product_id, dp.category, dc.segment, "
+    "agg.quantity, agg.sales, agg.profit FROM agg JOIN dp ON agg.product_id = dp.product_id "
+    "JOIN dc ON agg.customer_id = dc.customer_id WHERE agg.date_id IN (SELECT date_id FROM dd))\n"
+)
+
+
 def summary_sql(clean_cte: str) -> str:
     """The mart in DuckDB SQL over a ``clean`` relation defined by ``clean_cte``."""
-    return clean_cte + (
-        ", fact AS (" + _FACT_SELECT + "),\n"
-        "dp AS (" + _latest_sql("product_id", ["product_name", "category", "sub_category"]) + "),\n"
-        "dc AS (" + _latest_sql("customer_id", ["customer_name", "segment"]) + "),\n"
-        "agg AS (SELECT date_id, customer_id, product_id, CAST(sum(quantity) AS BIGINT) AS quantity, "
-        f"CAST(sum(CAST(sales AS DECIMAL(30,4))) AS DOUBLE) AS sales, "
-        f"CAST(sum(CAST(profit AS DECIMAL(30,4))) AS DOUBLE) AS profit FROM fact "
-        "WHERE date_id IS NOT NULL GROUP BY ALL)\n"
-        "SELECT " + stable_id_sql("agg.date_id", "agg.customer_id", "agg.product_id")
-        + " AS id, agg.date_id, agg.customer_id, agg.product_id, dp.category, dc.segment, "
-        "agg.quantity, agg.sales, agg.profit FROM agg JOIN dp ON agg.product_id = dp.product_id "
-        "JOIN dc ON agg.customer_id = dc.customer_id"
-    )
+    return clean_cte + _STAR_CTES + "SELECT * FROM mart"
 
 
 SALES_SUMMARY_SQL = summary_sql(CLEAN_LINES_CTE)
+
+_KEYED = [("dim_date", "dd", "date_id"), ("dim_product", "dp", "product_id"),
+          ("dim_customer", "dc", "customer_id"), ("dim_order", "dor", "order_id"),
+          ("dim_location", "dl", "location_id"), ("dm_sales_summary", "mart", "id")]
+
+CHECK_STAR_PRIMARY_KEYS_SQL = CLEAN_LINES_CTE + _STAR_CTES + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM {a} GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL"
+    for t, a, k in _KEYED
+)
+
+_REFS = [("date_id", "dim_date", "dd"), ("customer_id", "dim_customer", "dc"), ("product_id", "dim_product", "dp"),
+         ("location_id", "dim_location", "dl"), ("order_id", "dim_order", "dor")]
+
+CHECK_STAR_FOREIGN_KEYS_SQL = CLEAN_LINES_CTE + _STAR_CTES + " UNION ALL ".join(
+    f"SELECT '{c}->{t}' AS reference, CAST(count(*) AS BIGINT) AS orphan_rows FROM fact "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM {a} WHERE {c} IS NOT NULL)"
+    for c, t, a in _REFS
+)

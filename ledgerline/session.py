@@ -28,6 +28,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def fresh_name(prefix: str) -> str:
+    """A new table or query name starting with ``prefix``."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table stored as ``{tables_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
