@@ -10,7 +10,7 @@ CORRUPT = "_corrupt"
 
 # The JSON writer used by ``from_json`` quotes non-finite numbers when it
 # turns a bare number back into text; these map them back to the literal.
-_NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
+_NON_FINITE = ['"NaN"', '"Infinity"', '"-Infinity"']
 
 
 def parse_object(text: Column, fields: list[str]) -> Column:
@@ -34,9 +34,8 @@ def is_object(parsed: Column) -> Column:
 def object_field(parsed: Column, field: str) -> Column:
     """Text of one field of a parsed object; null when the text was not an object."""
     v = parsed[field]
-    for quoted, literal in _NON_FINITE.items():
-        v = F.when(v == F.lit(quoted), F.lit(literal)).otherwise(v)
-    return F.when(is_object(parsed), v)
+    fixed = F.when(v.isin(*_NON_FINITE), F.translate(v, '"', "")).otherwise(v)
+    return F.when(is_object(parsed), fixed)
 
 
 def json_kind(text: Column) -> Column:

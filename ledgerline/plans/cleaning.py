@@ -39,9 +39,13 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
     """
     keep = MESSAGE_ID_COLUMNS if keep is None else keep
     parsed = parse_object(message_text(F.col(value_col)), [h for h, _ in SALES_HEADERS])
-    return messages.select(
+    # Parse once per message in its own projection; the fields are then
+    # cheap struct lookups (the optimizer keeps the two projections apart
+    # rather than repeat the parse per field).
+    once = messages.select(*keep, parsed.alias("_parsed"))
+    return once.select(
         *keep,
-        *[object_field(parsed, header).alias(name) for header, name in SALES_HEADERS],
+        *[object_field(F.col("_parsed"), header).alias(name) for header, name in SALES_HEADERS],
     )
 
 
@@ -59,11 +63,16 @@ def clean_lines(decoded: DataFrame, sentinel: str = SENTINEL, net_profit: bool =
     """
     keep = [c for c in MESSAGE_ID_COLUMNS if c in decoded.columns] if keep is None else keep
     col = F.col
-    measures = {m: zero_if_null(parse_decimal(col(m))) for m in DECIMAL_MEASURES}
-    sales = measures["sales"]
-    measures["sales"] = F.when(sales <= 0, F.lit(0.0)).otherwise(sales)
+    # First parse each measure once, then apply the rules to the parsed
+    # values; the rules refer to a value several times.
+    parsed = decoded.select(
+        *keep, *[c for c in SALES_COLUMNS if c not in DECIMAL_MEASURES],
+        *[zero_if_null(parse_decimal(col(m))).alias(m) for m in DECIMAL_MEASURES],
+    )
+    measures = {m: col(m) for m in DECIMAL_MEASURES}
+    measures["sales"] = F.when(col("sales") <= 0, F.lit(0.0)).otherwise(col("sales"))
     if not net_profit:
-        measures["profit"] = F.abs(measures["profit"])
+        measures["profit"] = F.abs(col("profit"))
     exprs = {
         "row_id": parse_integer(col("row_id"), "bigint"),
         "order_date": parse_day_month_year(col("order_date"), "-"),
@@ -72,7 +81,7 @@ def clean_lines(decoded: DataFrame, sentinel: str = SENTINEL, net_profit: bool =
         **measures,
         **{c: fill_missing_text(col(c), sentinel) for c in TEXT_COLUMNS},
     }
-    return decoded.select(*keep, *[exprs[c].alias(c) for c in SALES_COLUMNS])
+    return parsed.select(*keep, *[exprs[c].alias(c) for c in SALES_COLUMNS])
 
 
 def clean_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

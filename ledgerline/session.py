@@ -38,15 +38,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``df`` in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Materialise ``df`` as Parquet under the shared work root and read it back.
 
-    Falls back to writing Parquet under the work root when no checkpoint
-    folder is configured.
+    Later stages read the written columns (pruned and compressed) instead of
+    recomputing the plan, and a lost executor costs a re-read, not a
+    recomputation from the source.  One write, no second pass: unlike a
+    reliable RDD checkpoint, nothing is computed twice.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = fresh_dir(spark, "cut")
+    path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
