@@ -43,6 +43,7 @@ def json_kind(text: Column) -> Column:
     parsed = parse_object(text, [])
     return (
         F.when(text.isNull() | (F.length(text) == 0), F.lit("empty"))
+        .when(~F.is_valid_utf8(text), F.lit("not_json"))
         .when(is_object(parsed), F.lit(None).cast("string"))
         .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("not_json"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.jobs.warehouse import build_warehouse, clean_sales_lines, messages, summary_of
 from ledgerline.plans import reports
-from ledgerline.plans.cleaning import clean_messages
+from ledgerline.plans.cleaning import clean_messages, decode_messages
 from ledgerline.session import read_table
 
 
@@ -83,3 +83,8 @@ def approx_sales_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers holding a large share of the lines."""
     return reports.heavy_customers(clean_sales_lines(spark, tables_dir))
+
+
+def cleaning_adjustments_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many values the cleaning rules replaced or changed, per measure."""
+    return reports.cleaning_adjustments(decode_messages(messages(spark, tables_dir)))

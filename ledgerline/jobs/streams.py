@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.jobs.warehouse import WAREHOUSE_DB
 from ledgerline.plans.cleaning import CLEAN_LINES_CTE as _CLEAN
+from ledgerline.plans.cleaning import QUARANTINE_COLUMNS
 from ledgerline.plans.market import BAR_TEXT_COLUMNS
 from ledgerline.schemas import PROCESSED_SCHEMA, QUOTE_PAYLOAD_SCHEMA, SALES_COLUMNS
 from ledgerline.session import fresh_dir, fresh_name
@@ -70,7 +71,7 @@ def stream_quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFra
     sales_streams.start_quarantine_stream(
         sales_stream(spark, tables_dir), f"{base}/processed", quarantine, f"{base}/checkpoint", True
     ).awaitTermination()
-    return spark.read.parquet(quarantine).select(*sales_streams.QUARANTINE_COLUMNS)
+    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
 
 
 def quarantine_zone(spark: SparkSession, zone: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.checks import key_violations, orphan_count, union_all
-from ledgerline.plans.cleaning import clean_messages, decode_messages
+from ledgerline.plans.cleaning import clean_messages, decode_messages, quarantine_rows
 from ledgerline.plans.warehouse import Star, build_star, sales_summary
 from ledgerline.session import cut_lineage, read_table
 from ledgerline.sinks.tables import declare_table, ensure_database, refresh_table, replace_table
@@ -61,8 +61,6 @@ def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that do not decode to a JSON object, written to their own table."""
-    from ledgerline.streaming.sales import quarantine_rows
-
     ensure_database(spark, WAREHOUSE_DB)
     replace_table(quarantine_rows(messages(spark, tables_dir)), f"{WAREHOUSE_DB}.quarantined_messages")
     return spark.table(f"{WAREHOUSE_DB}.quarantined_messages")

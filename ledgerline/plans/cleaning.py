@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_day_month_year
-from ledgerline.functions.json import object_field, parse_object
+from ledgerline.functions.json import json_kind, object_field, parse_object
 from ledgerline.functions.numbers import parse_decimal, parse_integer, zero_if_null
 from ledgerline.functions.text import SENTINEL, fill_missing_text
 from ledgerline.schemas import (
@@ -28,6 +28,12 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def valid_text(value: Column) -> Column:
+    """The message bytes as text when they are valid UTF-8, else null."""
+    text = message_text(value)
+    return F.when(F.is_valid_utf8(text), text)
+
+
 def decode_messages(messages: DataFrame, value_col: str = "msg_value",
                     keep: list[str] | None = None) -> DataFrame:
     """One row per message with the 24 sales fields as text.
@@ -38,7 +44,7 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
     text) gives nulls in all 24 fields but is kept.
     """
     keep = MESSAGE_ID_COLUMNS if keep is None else keep
-    parsed = parse_object(message_text(F.col(value_col)), [h for h, _ in SALES_HEADERS])
+    parsed = parse_object(valid_text(F.col(value_col)), [h for h, _ in SALES_HEADERS])
     # Parse once per message in its own projection; the fields are then
     # cheap struct lookups (the optimizer keeps the two projections apart
     # rather than repeat the parse per field).
@@ -84,6 +90,19 @@ def clean_lines(decoded: DataFrame, sentinel: str = SENTINEL, net_profit: bool =
     return parsed.select(*keep, *[exprs[c].alias(c) for c in SALES_COLUMNS])
 
 
+QUARANTINE_COLUMNS = ["topic", "msg_partition", "msg_offset", "msg_ts", "value_text", "reason"]
+
+
+def quarantine_rows(messages: DataFrame) -> DataFrame:
+    """Messages that are not a JSON object, with their text and the reason."""
+    kind = json_kind(message_text(F.col("msg_value")))
+    return messages.select(
+        "topic", "msg_partition", "msg_offset", "msg_ts",
+        F.make_valid_utf8(message_text(F.col("msg_value"))).alias("value_text"),
+        kind.alias("reason"),
+    ).where(F.col("reason").isNotNull())
+
+
 def clean_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode and clean in one projection."""
     keep = MESSAGE_ID_COLUMNS if keep is None else keep

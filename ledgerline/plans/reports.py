@@ -16,7 +16,7 @@ from ledgerline.functions.dates import parse_day_month_year
 from ledgerline.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from ledgerline.functions.text import is_missing
 from ledgerline.operators.latest import latest_per_key
-from ledgerline.plans.cleaning import CLEAN_LINES_CTE
+from ledgerline.plans.cleaning import CLEAN_LINES_CTE, DECODE_SALES_MESSAGES_SQL
 from ledgerline.plans.warehouse import _FACT_SELECT, MONEY, _latest_sql, money_sum, summary_sql
 from ledgerline.schemas import DECIMAL_MEASURES, SALES_COLUMNS
 
@@ -372,3 +372,70 @@ def _quality_sql_row(name: str) -> str:
 
 
 SALES_LINE_QUALITY_REPORT_SQL = " UNION ALL ".join(_quality_sql_row(n) for n in SALES_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# What cleaning changed
+
+ADJUSTED_MEASURES = ["sales", "quantity", "discount", "profit", "shipping_cost"]
+
+
+def cleaning_adjustments(decoded: DataFrame) -> DataFrame:
+    """Per measure, how many decoded lines the cleaning rules changed.
+
+    ``missing`` and ``invalid`` count values replaced by 0 because they were
+    absent or did not parse (NaN included); ``negative_zeroed`` counts
+    negative sales set to 0 and ``sign_flipped`` negative profits made
+    positive.  One global aggregate over the decoded lines.
+    """
+    aggs = [F.count(F.lit(1)).alias("lines")]
+    for m in ADJUSTED_MEASURES:
+        c = F.col(m)
+        t = F.trim(c)
+        missing = is_missing(c)
+        valid = t.rlike(INTEGER_PATTERN if m == "quantity" else DECIMAL_PATTERN)
+        negative = valid & (t.try_cast("double") < 0)
+        aggs += [
+            F.count(F.when(missing, 1)).alias(f"{m}__missing"),
+            F.count(F.when(~missing & ~valid, 1)).alias(f"{m}__invalid"),
+            F.count(F.when(~missing & negative & F.lit(m == "sales"), 1)).alias(f"{m}__neg"),
+            F.count(F.when(~missing & negative & F.lit(m == "profit"), 1)).alias(f"{m}__flip"),
+        ]
+    wide = decoded.agg(*aggs)
+    long = wide.select(
+        "lines",
+        F.explode(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.col(f"{m}__missing").alias("missing"),
+                     F.col(f"{m}__invalid").alias("invalid"), F.col(f"{m}__neg").alias("negative_zeroed"),
+                     F.col(f"{m}__flip").alias("sign_flipped"))
+            for m in ADJUSTED_MEASURES
+        ])).alias("s"),
+    )
+    return long.select(
+        F.col("s.measure").alias("measure"), F.col("lines").cast("bigint").alias("lines"),
+        *[F.col(f"s.{k}").cast("bigint").alias(k) for k in ["missing", "invalid", "negative_zeroed", "sign_flipped"]],
+    )
+
+
+def _adjust_sql_row(m: str) -> str:
+    missing = f"({m} IS NULL OR trim({m}, ' ') = '')"
+    t = f"trim({m}, ' ')"
+    pattern = INTEGER_PATTERN if m == "quantity" else DECIMAL_PATTERN
+    valid = f"coalesce(regexp_full_match({t}, '{pattern}'), false)"
+    negative = f"({valid} AND TRY_CAST({t} AS DOUBLE) < 0)"
+    neg = negative if m == "sales" else "false"
+    flip = negative if m == "profit" else "false"
+    return (
+        f"SELECT '{m}' AS measure, CAST(count(*) AS BIGINT) AS lines, "
+        f"CAST(count(*) FILTER (WHERE {missing}) AS BIGINT) AS missing, "
+        f"CAST(count(*) FILTER (WHERE NOT {missing} AND NOT {valid}) AS BIGINT) AS invalid, "
+        f"CAST(count(*) FILTER (WHERE NOT {missing} AND {neg}) AS BIGINT) AS negative_zeroed, "
+        f"CAST(count(*) FILTER (WHERE NOT {missing} AND {flip}) AS BIGINT) AS sign_flipped FROM decoded"
+    )
+
+
+def _decoded_cte() -> str:
+    return DECODE_SALES_MESSAGES_SQL[: DECODE_SALES_MESSAGES_SQL.rindex("\nSELECT")] + "\n"
+
+
+CLEANING_ADJUSTMENTS_REPORT_SQL = _decoded_cte() + " UNION ALL ".join(_adjust_sql_row(m) for m in ADJUSTED_MEASURES)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.json import json_kind
 from ledgerline.operators.latest import latest_per_key
-from ledgerline.plans.cleaning import clean_messages, message_text
+from ledgerline.plans.cleaning import clean_messages, message_text, quarantine_rows
 from ledgerline.plans.warehouse import fact_sales
 from ledgerline.schemas import MESSAGE_ID_COLUMNS, PROCESSED_SCHEMA
 from ledgerline.sinks.tables import refresh_table
@@ -110,19 +110,6 @@ def read_sales_summary(spark: SparkSession, target: str) -> DataFrame:
     return read_current(spark, target, SUMMARY_KEYS)
 
 
-QUARANTINE_COLUMNS = ["topic", "msg_partition", "msg_offset", "msg_ts", "value_text", "reason"]
-
-
-def quarantine_rows(messages: DataFrame) -> DataFrame:
-    """Messages that are not a JSON object, with their text and the reason."""
-    kind = json_kind(message_text(F.col("msg_value")))
-    return messages.select(
-        "topic", "msg_partition", "msg_offset", "msg_ts",
-        F.make_valid_utf8(message_text(F.col("msg_value"))).alias("value_text"),
-        kind.alias("reason"),
-    ).where(F.col("reason").isNotNull())
-
-
 def start_quarantine_stream(stream: DataFrame, zone: str, quarantine: str, checkpoint: str,
                             bounded: bool = False) -> StreamingQuery:
     """Clean decodable messages into the zone and quarantine the rest.

@@ -17,6 +17,7 @@ CASES = [
     (jobs.ship_delay_by_mode, reports.SHIP_DELAY_BY_MODE_SQL),
     (jobs.attribute_conflicts_report, reports.ATTRIBUTE_CONFLICTS_REPORT_SQL),
     (jobs.sales_line_quality_report, reports.SALES_LINE_QUALITY_REPORT_SQL),
+    (jobs.cleaning_adjustments_report, reports.CLEANING_ADJUSTMENTS_REPORT_SQL),
 ]
 
 
