@@ -47,35 +47,50 @@ def read_table(spark: SparkSession, name: str, jdbc_url: str | None = None,
     return spark.table(name)
 
 
+def _table_info(spark: SparkSession, name: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return {r.col_name: r.data_type for r in rows}
+
+
 def declare_table(spark: SparkSession, name: str, columns: list[tuple[str, str]],
                   comment: str | None = None) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` with typed columns (``VARCHAR(n)`` is enforced)."""
+    """``CREATE TABLE IF NOT EXISTS`` with typed columns (``VARCHAR(n)`` is enforced on write).
+
+    The table gets its own location under the work root, so replacing its
+    rows never deletes files of another table.
+    """
     cols = ", ".join(f"`{c}` {t}" for c, t in columns)
     extra = f" COMMENT '{comment}'" if comment else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{extra}")
+    location = f"{work_root(spark)}/ledgerline/tables/{name}-{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'{extra}")
 
 
 def refresh_table(df: DataFrame, name: str) -> None:
     """Replace the rows of declared table ``name`` and keep its definition.
 
-    The new rows are first inserted into a twin table declared like the
-    target, at a new location: the insert enforces the target's declared
-    types and widths, and a failure leaves the target untouched.  Only after
-    it succeeds does the target switch to the new location, a single catalog
-    update.  The previous location is left in place.
+    The new rows are first inserted into a twin declared like the target at
+    a new location: the insert enforces the declared types and widths, and a
+    failure leaves the target untouched.  Only then are the tables swapped by
+    two renames, metadata operations that move no data; readers see the old
+    rows or the new ones, never a mix.  The previous rows stay in their own
+    folder.
     """
     spark = df.sparkSession
-    target = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    location = next(r.data_type for r in target if r.col_name == "Location")
-    new_location = f"{location.rstrip('/')}-v{uuid.uuid4().hex[:12]}"
-    twin = f"{name}__next_{uuid.uuid4().hex[:8]}"
+    info = _table_info(spark, name)
+    tag = uuid.uuid4().hex[:12]
+    new_location = f"{work_root(spark)}/ledgerline/tables/{name}-{tag}"
+    twin, previous = f"{name}__next_{tag}", f"{name}__prev_{tag}"
     spark.sql(f"CREATE TABLE {twin} LIKE {name} LOCATION '{new_location}'")
     try:
         df.select(*spark.table(name).columns).write.insertInto(twin, overwrite=True)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_location}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    finally:
+    except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {twin}")
+        raise
+    spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
+    spark.sql(f"ALTER TABLE {twin} RENAME TO {name}")
+    if info.get("Type", "").upper() == "EXTERNAL":
+        # Dropping an external table removes only its catalog entry.
+        spark.sql(f"DROP TABLE {previous}")
 
 
 def text_table_like(spark: SparkSession, df: DataFrame, name: str, width: int = 15) -> None:
