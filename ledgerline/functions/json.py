@@ -31,11 +31,20 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def only_objects(parsed: Column) -> Column:
+    """The parsed struct when the text was a JSON object, else null."""
+    return F.when(is_object(parsed), parsed)
+
+
+def field_text(obj: Column, field: str) -> Column:
+    """Text of one field of a struct from :func:`only_objects`."""
+    v = obj[field]
+    return F.when(v.isin(*_NON_FINITE), F.translate(v, '"', "")).otherwise(v)
+
+
 def object_field(parsed: Column, field: str) -> Column:
     """Text of one field of a parsed object; null when the text was not an object."""
-    v = parsed[field]
-    fixed = F.when(v.isin(*_NON_FINITE), F.translate(v, '"', "")).otherwise(v)
-    return F.when(is_object(parsed), fixed)
+    return field_text(only_objects(parsed), field)
 
 
 def json_kind(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerline.jobs.warehouse import STORE_DB
 from ledgerline.plans import normalize
-from ledgerline.session import cut_lineage, read_table
+from ledgerline.session import fresh_dir, read_table
 from ledgerline.sinks.tables import append_table, declare_table, ensure_database
 
 
@@ -60,16 +60,20 @@ def declare_store(spark: SparkSession, database: str = STORE_DB) -> None:
 def load_store(spark: SparkSession, raw: DataFrame, database: str = STORE_DB) -> DataFrame:
     """Derive the five tables and append each to the store; return rows written per table.
 
-    The export is scanned once: its text columns are materialised (empty
-    text as null) and the five derivations read that copy.  Row counts are
-    observed during the writes, not by counting again.
+    The export is scanned and shuffled once (:func:`normalize.all_tables_at_once`);
+    the deduplicated rows are staged as Parquet partitioned by table, and
+    each append reads only its own partition.  Row counts are observed
+    during the appends, not by counting again.
     """
     declare_store(spark, database)
-    staged = cut_lineage(raw)
+    staged_path = fresh_dir(spark, "store_rows")
+    normalize.all_tables_at_once(raw).write.partitionBy("table_name").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     counts = []
-    for table, df in normalize.normalized_tables(staged).items():
+    for table, columns in normalize.TABLES.items():
+        rows = staged.where(F.col("table_name") == table).select(*[c for c, _ in columns])
         obs = Observation(f"rows_{table}")
-        append_table(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{database}.{table.lower()}")
+        append_table(rows.observe(obs, F.count(F.lit(1)).alias("n")), f"{database}.{table.lower()}")
         counts.append((table, int(obs.get["n"])))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows_written", T.LongType())])
     return spark.createDataFrame(counts, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_day_month_year
-from ledgerline.functions.json import json_kind, object_field, parse_object
+from ledgerline.functions.json import field_text, json_kind, only_objects, parse_object
 from ledgerline.functions.numbers import parse_decimal, parse_integer, zero_if_null
 from ledgerline.functions.text import SENTINEL, fill_missing_text
 from ledgerline.schemas import (
@@ -48,10 +48,10 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
     # Parse once per message in its own projection; the fields are then
     # cheap struct lookups (the optimizer keeps the two projections apart
     # rather than repeat the parse per field).
-    once = messages.select(*keep, parsed.alias("_parsed"))
+    once = messages.select(*keep, only_objects(parsed).alias("_parsed"))
     return once.select(
         *keep,
-        *[object_field(F.col("_parsed"), header).alias(name) for header, name in SALES_HEADERS],
+        *[field_text(F.col("_parsed"), header).alias(name) for header, name in SALES_HEADERS],
     )
 
 

@@ -60,37 +60,71 @@ def _t(name: str) -> Column:
 
 def _column_exprs(table: str) -> list[Column]:
     """Converted columns of ``table`` from raw export columns."""
+    return [expr.alias(name) for name, expr in _named_exprs(table)]
+
+
+def _named_exprs(table: str) -> list[tuple[str, Column]]:
     if table == "Customers":
-        return [_t("customer_id").alias("Customer_ID"), _t("customer_name").alias("Customer_Name"),
-                _t("segment").alias("Segment")]
+        return [("Customer_ID", _t("customer_id")), ("Customer_Name", _t("customer_name")),
+                ("Segment", _t("segment"))]
     if table == "Customer_Locations":
-        return [_t("customer_id").alias("Customer_ID"), _t("city").alias("City"), _t("state").alias("State"),
-                _t("country").alias("Country"), _t("postal_code").alias("Postal_Code"),
-                _t("market").alias("Market"), _t("region").alias("Region")]
+        return [("Customer_ID", _t("customer_id")), ("City", _t("city")), ("State", _t("state")),
+                ("Country", _t("country")), ("Postal_Code", _t("postal_code")),
+                ("Market", _t("market")), ("Region", _t("region"))]
     if table == "Products":
-        return [_t("product_id").alias("Product_ID"), _t("product_name").alias("Product_Name"),
-                _t("category").alias("Category"), _t("sub_category").alias("Sub_Category")]
+        return [("Product_ID", _t("product_id")), ("Product_Name", _t("product_name")),
+                ("Category", _t("category")), ("Sub_Category", _t("sub_category"))]
     if table == "Orders":
-        return [_t("order_id").alias("Order_ID"),
-                parse_day_month_year(_t("order_date"), "-").alias("Order_Date"),
-                parse_day_month_year(_t("ship_date"), "/").alias("Ship_Date"),
-                _t("ship_mode").alias("Ship_Mode"), _t("customer_id").alias("Customer_ID"),
-                _t("order_priority").alias("Order_Priority")]
+        return [("Order_ID", _t("order_id")),
+                ("Order_Date", parse_day_month_year(_t("order_date"), "-")),
+                ("Ship_Date", parse_day_month_year(_t("ship_date"), "/")),
+                ("Ship_Mode", _t("ship_mode")), ("Customer_ID", _t("customer_id")),
+                ("Order_Priority", _t("order_priority"))]
     if table == "Order_Details":
-        return [parse_integer(_t("row_id"), "bigint").alias("Row_ID"), _t("order_id").alias("Order_ID"),
-                _t("product_id").alias("Product_ID"),
-                parse_integer(_t("quantity"), "int").alias("Quantity"),
-                parse_fixed_decimal(_t("sales"), 10, 2).alias("Sales"),
-                parse_fixed_decimal(_t("discount"), 5, 2).alias("Discount"),
-                parse_fixed_decimal(_t("profit"), 10, 2).alias("Profit"),
-                parse_fixed_decimal(_t("shipping_cost"), 10, 2).alias("Shipping_Cost")]
+        return [("Row_ID", parse_integer(_t("row_id"), "bigint")), ("Order_ID", _t("order_id")),
+                ("Product_ID", _t("product_id")),
+                ("Quantity", parse_integer(_t("quantity"), "int")),
+                ("Sales", parse_fixed_decimal(_t("sales"), 10, 2)),
+                ("Discount", parse_fixed_decimal(_t("discount"), 5, 2)),
+                ("Profit", parse_fixed_decimal(_t("profit"), 10, 2)),
+                ("Shipping_Cost", parse_fixed_decimal(_t("shipping_cost"), 10, 2))]
     raise KeyError(table)
 
 
-def _required_filter(table: str) -> Column:
+# Every column of the five tables once, with its type, for the combined pass.
+ALL_COLUMNS: list[tuple[str, str]] = list(
+    dict((c, t) for cols in TABLES.values() for c, t in cols).items()
+)
+
+
+def all_tables_at_once(raw: DataFrame) -> DataFrame:
+    """The five tables' distinct rows in one pass over the export.
+
+    Each export line is expanded into one row per table (``table_name`` plus
+    the union of all columns, null where a table lacks one); a single
+    distinct then deduplicates every table at once, so the export is read
+    once and shuffled once.
+    """
+    rows = []
+    for table in TABLES:
+        exprs = dict(_named_exprs(table))
+        keep = _required_filter(table, exprs)
+        rows.append(
+            F.struct(
+                F.lit(table).alias("table_name"),
+                keep.alias("_keep"),
+                *[(exprs[c] if c in exprs else F.lit(None)).cast(t).alias(c) for c, t in ALL_COLUMNS],
+            )
+        )
+    expanded = raw.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return expanded.where(F.col("_keep")).drop("_keep").distinct()
+
+
+def _required_filter(table: str, exprs: dict[str, Column] | None = None) -> Column:
+    col = (lambda c: exprs[c]) if exprs is not None else F.col
     if table == "Order_Details":
-        return F.col("Row_ID").isNotNull() & F.col("Product_ID").isNotNull()
-    return F.col(PRIMARY_KEYS[table]).isNotNull()
+        return col("Row_ID").isNotNull() & col("Product_ID").isNotNull()
+    return col(PRIMARY_KEYS[table]).isNotNull()
 
 
 def normalized_table(raw: DataFrame, table: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from ledgerline.jobs import normalized as jobs
 from ledgerline.plans import normalize
+from ledgerline.session import read_table
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir, duck
 
@@ -37,3 +38,13 @@ def test_store_load_appends_and_counts(spark):
     assert before >= first["Customers"]
     jobs.normalized_store_load(spark, d)
     assert spark.table("store.customers").count() == before + first["Customers"]
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_one_pass_equals_separate_tables(spark, scale):
+    raw = read_table(spark, data_dir(scale), "order_lines")
+    combined = normalize.all_tables_at_once(raw)
+    for table, columns in normalize.TABLES.items():
+        names = [c for c, _ in columns]
+        got = rows_of_spark(combined.where(f"table_name = '{table}'").select(*names))
+        assert_same_rows(got, rows_of_spark(normalize.normalized_table(raw, table)), table)
