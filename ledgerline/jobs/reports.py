@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.jobs.warehouse import build_warehouse, clean_sales_lines, messages, summary_of
+from ledgerline.jobs.warehouse import clean_sales_lines, messages, summary_of
+from ledgerline.plans.warehouse import build_star
 from ledgerline.plans import reports
 from ledgerline.plans.cleaning import clean_messages, decode_messages
 from ledgerline.session import read_table
 
 
 def _star(spark: SparkSession, tables_dir: str):
-    return build_warehouse(spark, clean_sales_lines(spark, tables_dir))
+    # The star as the warehouse jobs define it, computed in place: a report
+    # reads two of its tables, each a projection or aggregate of the lines.
+    return build_star(clean_sales_lines(spark, tables_dir))
 
 
 def deduped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
