@@ -25,7 +25,9 @@ def stable_id(*cols: Column) -> Column:
     ``(null, 'a')``.
     """
     digest = F.md5(F.concat_ws("|", *[_encoded(c) for c in cols]))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    # Fifteen hex digits always convert; the coalesce only tells the
+    # optimizer that the id is never null.
+    return F.coalesce(F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def stable_id_sql(*exprs: str) -> str:

@@ -17,8 +17,12 @@ def is_missing(c: Column) -> Column:
 
 
 def fill_missing_text(c: Column, sentinel: str = SENTINEL) -> Column:
-    """Missing text becomes ``sentinel``; anything else is kept unchanged."""
-    return F.when(is_missing(c), F.lit(sentinel)).otherwise(c)
+    """Missing text becomes ``sentinel``; anything else is kept unchanged.
+
+    Written as a ``coalesce`` ending in a literal so the result is known to
+    be non-null, which lets the optimizer drop null checks on it.
+    """
+    return F.coalesce(F.when(~is_missing(c), c), F.lit(sentinel))
 
 
 def empty_to_null(c: Column) -> Column:

@@ -45,14 +45,14 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
     """
     keep = MESSAGE_ID_COLUMNS if keep is None else keep
     parsed = parse_object(valid_text(F.col(value_col)), [h for h, _ in SALES_HEADERS])
-    # Parse once per message in its own projection; the fields are then
-    # cheap struct lookups (the optimizer keeps the two projections apart
-    # rather than repeat the parse per field).
-    once = messages.select(*keep, only_objects(parsed).alias("_parsed"))
-    return once.select(
-        *keep,
-        *[field_text(F.col("_parsed"), header).alias(name) for header, name in SALES_HEADERS],
-    )
+    # Parse once per message.  The parse is wrapped in a one-element
+    # explode so that later filters on decoded or cleaned columns (inferred
+    # join keys, date filters) stay above it instead of being pushed down
+    # into a second evaluation of the parse; the fields are then cheap
+    # struct lookups.
+    once = messages.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
+    obj = only_objects(F.col("_parsed"))
+    return once.select(*keep, *[field_text(obj, header).alias(name) for header, name in SALES_HEADERS])
 
 
 def clean_lines(decoded: DataFrame, sentinel: str = SENTINEL, net_profit: bool = False,
