@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import parse_day_month_year
+from ledgerline.functions.dates import parse_date_any
 from ledgerline.functions.json import field_text, json_kind, only_objects, parse_object
 from ledgerline.functions.numbers import parse_decimal, parse_integer, zero_if_null
 from ledgerline.functions.text import SENTINEL, fill_missing_text
@@ -56,7 +56,8 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
 
 
 def clean_lines(decoded: DataFrame, sentinel: str = SENTINEL, net_profit: bool = False,
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None,
+                date_forms: dict[str, list[tuple[str, str]]] | None = None) -> DataFrame:
     """Type and clean decoded lines; never drops a row.
 
     * ``row_id``: trimmed integer text as bigint, else null.
@@ -64,11 +65,13 @@ def clean_lines(decoded: DataFrame, sentinel: str = SENTINEL, net_profit: bool =
     * sales, discount, profit, shipping cost: trimmed decimal text as double;
       unparseable, missing or NaN give 0.  Negative sales give 0 and profit is
       its absolute value unless ``net_profit`` is set.
-    * ``order_date`` as d-M-yyyy and ``ship_date`` as d/M/yyyy, else null.
+    * ``order_date`` as d-M-yyyy and ``ship_date`` as d/M/yyyy, else null;
+      ``date_forms`` may list further forms per column, tried in order.
     * The sixteen text columns: missing text becomes ``sentinel``.
     """
     keep = [c for c in MESSAGE_ID_COLUMNS if c in decoded.columns] if keep is None else keep
     col = F.col
+    forms = date_forms or {}
     # First parse each measure once, then apply the rules to the parsed
     # values; the rules refer to a value several times.
     parsed = decoded.select(
@@ -81,8 +84,8 @@ def clean_lines(decoded: DataFrame, sentinel: str = SENTINEL, net_profit: bool =
         measures["profit"] = F.abs(col("profit"))
     exprs = {
         "row_id": parse_integer(col("row_id"), "bigint"),
-        "order_date": parse_day_month_year(col("order_date"), "-"),
-        "ship_date": parse_day_month_year(col("ship_date"), "/"),
+        "order_date": parse_date_any(col("order_date"), [("dmy", "-"), *forms.get("order_date", [])]),
+        "ship_date": parse_date_any(col("ship_date"), [("dmy", "/"), *forms.get("ship_date", [])]),
         "quantity": F.coalesce(parse_integer(col("quantity"), "int"), F.lit(0)),
         **measures,
         **{c: fill_missing_text(col(c), sentinel) for c in TEXT_COLUMNS},

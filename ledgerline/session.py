@@ -23,6 +23,42 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 200_000) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (adaptive execution then coalesces small ones and splits skewed ones),
+    scans read ``partition_bytes`` splits, and broadcasts stay limited to
+    sides Spark has measured below the threshold.
+    """
+    partitions = max(8, min(max_partitions, input_bytes // partition_bytes + 1))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
+def object_store_conf(endpoint: str, access_key: str | None = None, secret_key: str | None = None,
+                      path_style: bool = True) -> dict[str, str]:
+    """Session settings for an S3-compatible object store reached through ``s3a://`` paths.
+
+    Credentials are the caller's; pass none to use the cluster's provider chain.
+    """
+    conf = {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+    }
+    if access_key and secret_key:
+        conf["spark.hadoop.fs.s3a.access.key"] = access_key
+        conf["spark.hadoop.fs.s3a.secret.key"] = secret_key
+    return conf
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root (not created yet)."""
     return f"{work_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex[:12]}"

@@ -65,6 +65,19 @@ def declare_table(spark: SparkSession, name: str, columns: list[tuple[str, str]]
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'{extra}")
 
 
+def refresh_jdbc_table(df: DataFrame, url: str, name: str, properties: dict | None = None) -> None:
+    """Empty a JDBC table and refill it, keeping its definition (truncate, not drop)."""
+    props = {**(properties or {}), "truncate": "true"}
+    df.write.jdbc(url, name, mode="overwrite", properties=props)
+
+
+def declare_jdbc_table(df: DataFrame, url: str, name: str, columns: list[tuple[str, str]],
+                       properties: dict | None = None) -> None:
+    """Create a JDBC table with declared column types from the rows of ``df`` (often none)."""
+    types = ", ".join(f"{c} {t}" for c, t in columns)
+    df.write.option("createTableColumnTypes", types).jdbc(url, name, mode="append", properties=properties or {})
+
+
 def refresh_table(df: DataFrame, name: str) -> None:
     """Replace the rows of declared table ``name`` and keep its definition.
 

@@ -9,7 +9,7 @@ import json
 import pytest
 from pyspark.sql import types as T
 
-from ledgerline.plans.cleaning import clean_messages, decode_messages, quarantine_rows
+from ledgerline.plans.cleaning import clean_lines, clean_messages, decode_messages, quarantine_rows
 from ledgerline.schemas import MESSAGE_SCHEMA, SALES_HEADERS
 
 BASE = {h: "" for h, _ in SALES_HEADERS} | {
@@ -100,3 +100,11 @@ def test_invalid_utf8_is_quarantined_with_replacement(spark):
 def test_cleaning_keeps_every_row(spark):
     texts = [_line(), "ping", None, _line(Sales="-1"), _line()]
     assert clean_messages(_messages(spark, texts)).count() == len(texts)
+
+
+def test_extra_date_forms_are_opt_in(spark):
+    msgs = _messages(spark, [_line(**{"Order Date": "2021-03-05"}), _line(**{"Order Date": "5/3/2021"})])
+    default = [r.order_date for r in clean_messages(msgs).collect()]
+    assert default == [None, None]
+    wider = clean_lines(decode_messages(msgs), date_forms={"order_date": [("ymd", "-"), ("dmy", "/")]})
+    assert [r.order_date for r in wider.collect()] == [datetime.date(2021, 3, 5), datetime.date(2021, 3, 5)]
