@@ -19,13 +19,13 @@ from ledgerline.plans.market import BAR_TEXT_COLUMNS
 from ledgerline.schemas import PROCESSED_SCHEMA, QUOTE_PAYLOAD_SCHEMA, SALES_COLUMNS
 from ledgerline.session import fresh_dir, fresh_name
 from ledgerline.sinks.tables import declare_table, ensure_database
-from ledgerline.sources.messages import file_stream, message_files
+from ledgerline.sources.messages import file_stream, message_files, table_files
 from ledgerline.streaming import market as market_streams
 from ledgerline.streaming import sales as sales_streams
 
 
 def sales_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return message_files(spark, tables_dir, "sales_messages.parquet", max_files_per_trigger)
+    return message_files(spark, table_files(tables_dir, "sales_messages"), max_files_per_trigger)
 
 
 def run_clean_stream(spark: SparkSession, stream: DataFrame, zone: str, checkpoint: str) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_intraday_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten quote payloads into bars as they land."""
     base = fresh_dir(spark, "stream_bars")
     folder = f"{base}/bars"
-    payloads = file_stream(spark, tables_dir, QUOTE_PAYLOAD_SCHEMA, "quote_payloads.parquet")
+    payloads = file_stream(spark, table_files(tables_dir, "quote_payloads"), QUOTE_PAYLOAD_SCHEMA)
     market_streams.start_bar_stream(payloads, folder, f"{base}/checkpoint", True).awaitTermination()
     return spark.read.parquet(folder).select(*BAR_TEXT_COLUMNS)
 

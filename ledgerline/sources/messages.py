@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.schemas import MESSAGE_SCHEMA
 from pyspark.sql import types as T
 
+from ledgerline.schemas import MESSAGE_SCHEMA
+
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
                    options: dict | None = None) -> DataFrame:
@@ -32,18 +33,23 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offse
     )
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
-                fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the files of ``folder`` (optionally only names matching ``file_glob``)."""
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the files under ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(schema).format(fmt)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(path)
+
+
+def table_files(tables_dir: str, name: str) -> str:
+    """A glob for table ``name`` stored as ``{name}.parquet``, whether that is one file or a folder.
+
+    The file stream source accepts a folder or a glob, not a bare file.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
 
 
-def message_files(spark: SparkSession, folder: str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+def message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages stored as Parquet files with the library's message columns."""
-    return file_stream(spark, folder, MESSAGE_SCHEMA, file_glob, "parquet", max_files_per_trigger)
+    return file_stream(spark, path, MESSAGE_SCHEMA, "parquet", max_files_per_trigger)
