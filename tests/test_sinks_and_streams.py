@@ -5,19 +5,18 @@ Text values and messages below are made up for the test.
 
 import datetime
 import json
-import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
-from ledgerline.jobs.streams import run_clean_stream
+from ledgerline.jobs.streams import quarantine_zone, run_clean_stream
 from ledgerline.schemas import MESSAGE_SCHEMA, SALES_HEADERS
 from ledgerline.session import fresh_name
 from ledgerline.sinks.files import write_csv
 from ledgerline.sinks.tables import declare_table, ensure_database, refresh_table
 from ledgerline.sources.files import read_csv_text, read_sales_export
 from ledgerline.sources.messages import message_files
+from ledgerline.streaming.sales import start_quarantine_stream
 
 ODD_TEXT = ['x "y", z', "  padded  ", "\ttab", "Jöss Váscroft", "00501", "a,b", '""', "NULL"]
 
@@ -73,3 +72,18 @@ def test_clean_stream_resumes_without_loss_or_repeats(spark):
     again = run_clean_stream(spark, message_files(spark, topic), zone, ck)
     assert again.count() == 25
     assert sorted(r.row_id for r in again.collect()) == list(range(25))
+
+
+def test_quarantine_and_zone_cover_every_message_once(spark):
+    base = tempfile.mkdtemp(prefix="quarantine-")
+    topic = f"{base}/topic"
+    _write_messages(spark, topic, range(0, 6))
+    ts = datetime.datetime(2026, 3, 2)
+    # Made-up malformed payloads: plain text, an array, a truncated object, nothing.
+    bad = [("t", 0, 100 + i, ts, None, v) for i, v in enumerate([b"ping", b"[1]", b'{"Row ID": "1', None])]
+    spark.createDataFrame(bad, MESSAGE_SCHEMA).write.mode("append").parquet(topic)
+    start_quarantine_stream(message_files(spark, topic), f"{base}/zone", f"{base}/q", f"{base}/ck", True).awaitTermination()
+    good = {r.msg_offset for r in quarantine_zone(spark, f"{base}/zone").collect()}
+    quarantined = {r.msg_offset: r.reason for r in spark.read.parquet(f"{base}/q").collect()}
+    assert good == set(range(6))
+    assert quarantined == {100: "not_json", 101: "not_object", 102: "not_json", 103: "empty"}
