@@ -145,16 +145,20 @@ STAR_DDL = {
 }
 
 
-def declare_warehouse_tables(spark: SparkSession, tables_dir: str | None = None) -> DataFrame:
-    """Create the warehouse, store and mart databases and their twelve tables when absent.
-
-    Returns every declared column: database, table, position, name, type.
-    """
+def declare_all(spark: SparkSession) -> None:
+    """Create the warehouse, store and mart databases and their twelve tables when absent."""
     ensure_database(spark, warehouse.WAREHOUSE_DB)
     for table, columns in STAR_DDL.items():
         declare_table(spark, f"{warehouse.WAREHOUSE_DB}.{table}", columns)
     declare_store(spark)
     warehouse.declare_mart(spark)
+
+
+def declare_warehouse_tables(spark: SparkSession, tables_dir: str | None = None) -> DataFrame:
+    """Declare the twelve tables when absent and list every declared column:
+    database, table, position, name, type.
+    """
+    declare_all(spark)
     names = [(warehouse.WAREHOUSE_DB, t) for t in STAR_DDL] + [
         (warehouse.STORE_DB, t.lower()) for t in STORE_TABLES
     ] + [(warehouse.MART_DB, "dm_sales_summary")]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.jobs import streams, warehouse
-from ledgerline.jobs.files import declare_warehouse_tables
+from ledgerline.jobs.files import declare_all
 from ledgerline.plans.cleaning import CLEAN_LINES_CTE
 from ledgerline.plans.warehouse import SALES_SUMMARY_SQL
 from ledgerline.schemas import DATE_COLUMNS, DECLARED_JSON_SCHEMA, SALES_COLUMNS, STAGING_SCHEMA
@@ -49,8 +49,10 @@ def run_warehouse(spark: SparkSession, stream: DataFrame, base: str, check: bool
     zone, staging = f"{base}/processed", f"{base}/staging"
     streams.run_clean_stream(spark, stream, zone, f"{base}/checkpoint")
     snapshot = stage_snapshot(spark, zone, staging)
-    declare_warehouse_tables(spark)
-    star = warehouse.write_star(spark, warehouse.build_star(staged_lines(snapshot)))
+    declare_all(spark)
+    # The six builds share one parse of the CSV snapshot: its lines are
+    # materialised once as Parquet and each build reads only its columns.
+    star = warehouse.build_warehouse(spark, staged_lines(snapshot))
     mart = warehouse.refresh_mart(spark, star)
     if check:
         bad_keys = warehouse.star_key_violations(star.tables(), mart).limit(1).count()
