@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +69,18 @@ def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_star(spark: SparkSession, star: Star, database: str = WAREHOUSE_DB) -> Star:
-    """Replace the six star tables in ``database`` and return them as stored."""
+    """Replace the six star tables in ``database`` and return them as stored.
+
+    The six writes are independent Spark jobs submitted together, so small
+    dimensions run alongside the fact instead of waiting behind it.
+    """
     ensure_database(spark, database)
-    for name, df in star.tables().items():
-        replace_table(df, f"{database}.{name}")
-    return Star(**{name: spark.table(f"{database}.{name}") for name in star.tables()})
+    tables = star.tables()
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(replace_table, df, f"{database}.{name}") for name, df in tables.items()]
+        for f in futures:
+            f.result()
+    return Star(**{name: spark.table(f"{database}.{name}") for name in tables})
 
 
 def build_warehouse(spark: SparkSession, clean: DataFrame, database: str = WAREHOUSE_DB) -> Star:
