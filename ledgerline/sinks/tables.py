@@ -106,6 +106,15 @@ def refresh_table(df: DataFrame, name: str) -> None:
         spark.sql(f"DROP TABLE {previous}")
 
 
-def text_table_like(spark: SparkSession, df: DataFrame, name: str, width: int = 15) -> None:
-    """Create an empty table with one ``VARCHAR(width)`` column per column of ``df``."""
-    declare_table(spark, name, [(c, f"VARCHAR({width})") for c in df.columns])
+def text_table_like(spark: SparkSession, df: DataFrame, name: str, width: int = 15,
+                    jdbc_url: str | None = None, properties: dict | None = None) -> None:
+    """Create an empty table with one ``VARCHAR(width)`` column per column of ``df``.
+
+    Only the schema of ``df`` is used; no row is read or copied.
+    """
+    columns = [(c, f"VARCHAR({width})") for c in df.columns]
+    if jdbc_url:
+        empty = df.select(*[df[c].cast("string").alias(c) for c in df.columns]).limit(0)
+        declare_jdbc_table(empty, jdbc_url, name, columns, properties)
+    else:
+        declare_table(spark, name, columns)
