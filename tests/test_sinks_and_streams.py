@@ -6,6 +6,7 @@ Text values and messages below are made up for the test.
 import datetime
 import json
 import tempfile
+import time
 
 import pytest
 
@@ -16,7 +17,7 @@ from ledgerline.sinks.files import write_csv
 from ledgerline.sinks.tables import declare_table, ensure_database, refresh_table
 from ledgerline.sources.files import read_csv_text, read_sales_export
 from ledgerline.sources.messages import message_files
-from ledgerline.streaming.sales import start_quarantine_stream
+from ledgerline.streaming.sales import read_processed, start_clean_stream, start_quarantine_stream
 
 ODD_TEXT = ['x "y", z', "  padded  ", "\ttab", "Jöss Váscroft", "00501", "a,b", '""', "NULL"]
 
@@ -87,3 +88,16 @@ def test_quarantine_and_zone_cover_every_message_once(spark):
     quarantined = {r.msg_offset: r.reason for r in spark.read.parquet(f"{base}/q").collect()}
     assert good == set(range(6))
     assert quarantined == {100: "not_json", 101: "not_object", 102: "not_json", 103: "empty"}
+
+
+def test_stream_stopped_at_any_point_then_resumed_has_each_message_once(spark):
+    base = tempfile.mkdtemp(prefix="stop-")
+    topic, zone, ck = f"{base}/topic", f"{base}/zone", f"{base}/ck"
+    for start in range(0, 40, 5):
+        _write_messages(spark, topic, range(start, start + 5))
+    running = start_clean_stream(message_files(spark, topic, max_files_per_trigger=1), zone, ck)
+    time.sleep(3)
+    running.stop()
+    start_clean_stream(message_files(spark, topic), zone, ck, bounded=True).awaitTermination()
+    offsets = [r.msg_offset for r in read_processed(spark, zone).collect()]
+    assert sorted(offsets) == list(range(40))
