@@ -17,16 +17,25 @@ from ledgerline.schemas import MESSAGE_SCHEMA
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                   max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
                    options: dict | None = None) -> DataFrame:
-    """Subscribe to ``topic``, from the earliest offset by default."""
-    raw = (
+    """Subscribe to ``topic``, from the earliest offset by default.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a large backlog
+    is consumed in steady batches; ``min_partitions`` splits topic
+    partitions into more Spark tasks than the topic has partitions.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .options(**(options or {}))
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    raw = reader.options(**(options or {})).load()
     return raw.select(
         F.col("topic"), F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("msg_ts"), F.col("key").alias("msg_key"), F.col("value").alias("msg_value"),

@@ -42,15 +42,23 @@ def read_processed(spark: SparkSession, zone: str) -> DataFrame:
     return read_json_typed(spark, zone, PROCESSED_SCHEMA)
 
 
-def start_dedupe_stream(stream: DataFrame, zone: str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
+def start_dedupe_stream(stream: DataFrame, zone: str, checkpoint: str, bounded: bool = False,
+                        within: str | None = None) -> StreamingQuery:
     """Clean the stream, admitting each distinct message value once.
 
     Repeats are found by the SHA-256 of the value bytes, so the state holds
     32 bytes per distinct message.  The state lives in the checkpoint, so
-    no repeat is admitted after a restart either.
+    no repeat is admitted after a restart either.  Without ``within`` the
+    state keeps every value ever seen; with a delay such as ``"2 days"`` it
+    only catches repeats sent within that time of each other and drops
+    older state.
     """
     keyed = stream.withColumn("_value_hash", F.sha2(F.col("msg_value"), 256))
-    unique = keyed.dropDuplicates(["_value_hash"]).drop("_value_hash")
+    if within:
+        unique = keyed.withWatermark("msg_ts", within).dropDuplicatesWithinWatermark(["_value_hash"])
+    else:
+        unique = keyed.dropDuplicates(["_value_hash"])
+    unique = unique.drop("_value_hash")
     writer = (
         clean_messages(unique).writeStream.format("json").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", zone)

@@ -10,14 +10,15 @@ import time
 
 import pytest
 
-from ledgerline.jobs.streams import quarantine_zone, run_clean_stream
+from ledgerline.jobs.streams import quarantine_zone, run_clean_stream, sales_stream
 from ledgerline.schemas import MESSAGE_SCHEMA, SALES_HEADERS
 from ledgerline.session import fresh_name
 from ledgerline.sinks.files import write_csv
 from ledgerline.sinks.tables import declare_table, ensure_database, refresh_table
 from ledgerline.sources.files import read_csv_text, read_sales_export
 from ledgerline.sources.messages import message_files
-from ledgerline.streaming.sales import read_processed, start_clean_stream, start_quarantine_stream
+from ledgerline.streaming.sales import read_processed, start_clean_stream, start_dedupe_stream, start_quarantine_stream
+from tests.conftest import data_dir
 
 ODD_TEXT = ['x "y", z', "  padded  ", "\ttab", "Jöss Váscroft", "00501", "a,b", '""', "NULL"]
 
@@ -101,3 +102,13 @@ def test_stream_stopped_at_any_point_then_resumed_has_each_message_once(spark):
     start_clean_stream(message_files(spark, topic), zone, ck, bounded=True).awaitTermination()
     offsets = [r.msg_offset for r in read_processed(spark, zone).collect()]
     assert sorted(offsets) == list(range(40))
+
+
+def test_dedupe_within_a_wide_window_equals_exact_dedupe(spark):
+    results = []
+    for within in [None, "30 days"]:
+        base = tempfile.mkdtemp(prefix="dedupe-")
+        start_dedupe_stream(sales_stream(spark, data_dir("odd")), f"{base}/zone", f"{base}/ck", True, within).awaitTermination()
+        results.append(sorted(map(tuple, read_processed(spark, f"{base}/zone").drop("topic", "msg_partition", "msg_offset").collect()),
+                              key=repr))
+    assert results[0] == results[1]
