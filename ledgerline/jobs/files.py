@@ -39,7 +39,9 @@ def write_csv_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "csv_snapshot")
     write_csv(export, path)
     write_csv(export, path)
-    return read_csv_text(spark, path).select(*CSV_SNAPSHOT_COLUMNS)
+    # Spark wrote one file per partition, so reading each whole (line
+    # breaks allowed inside quotes) keeps the read parallel.
+    return read_csv_text(spark, path, multiline=True).select(*CSV_SNAPSHOT_COLUMNS)
 
 
 def write_parquet_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

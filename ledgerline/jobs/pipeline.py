@@ -26,9 +26,14 @@ def stage_snapshot(spark: SparkSession, zone: str, staging: str) -> DataFrame:
 
 
 def read_staging(spark: SparkSession, staging: str) -> DataFrame:
-    """The staging snapshot under its declared schema (dates as text)."""
+    """The staging snapshot under its declared schema (dates as text).
+
+    Read with line breaks allowed inside quoted fields: the snapshot is
+    written by Spark as one file per partition, so reading each file whole
+    still leaves as many tasks as files.
+    """
     opts = {k: v for k, v in CSV_OPTIONS.items() if "WhiteSpace" not in k}
-    return spark.read.schema(STAGING_SCHEMA).options(**opts).csv(staging)
+    return spark.read.schema(STAGING_SCHEMA).options(**opts).option("multiLine", "true").csv(staging)
 
 
 def staged_lines(staging: DataFrame) -> DataFrame:

@@ -112,3 +112,12 @@ def test_dedupe_within_a_wide_window_equals_exact_dedupe(spark):
         results.append(sorted(map(tuple, read_processed(spark, f"{base}/zone").drop("topic", "msg_partition", "msg_offset").collect()),
                               key=repr))
     assert results[0] == results[1]
+
+
+def test_snapshot_keeps_line_breaks_inside_values(spark):
+    # Made-up text with line breaks, as a name field might carry.
+    df = spark.createDataFrame([("a\nb", "1"), ("c\r\nd", "2"), ("plain", "3")], "v string, i string")
+    path = tempfile.mkdtemp(prefix="csv-breaks-") + "/out"
+    write_csv(df, path)
+    back = {r.i: r.v for r in read_csv_text(spark, path, multiline=True).collect()}
+    assert back == {"1": "a\nb", "2": "c\r\nd", "3": "plain"}
