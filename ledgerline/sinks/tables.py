@@ -89,6 +89,7 @@ def refresh_table(df: DataFrame, name: str) -> None:
     folder.
     """
     spark = df.sparkSession
+    recover_refresh(spark, name)
     info = _table_info(spark, name)
     tag = uuid.uuid4().hex[:12]
     new_location = f"{work_root(spark)}/ledgerline/tables/{name}-{tag}"
@@ -106,6 +107,24 @@ def refresh_table(df: DataFrame, name: str) -> None:
         spark.sql(f"DROP TABLE {previous}")
 
 
+def recover_refresh(spark: SparkSession, name: str) -> None:
+    """Finish a refresh that stopped between its two renames.
+
+    Then ``name`` is missing while ``{name}__prev_<tag>`` (the old rows) and
+    ``{name}__next_<tag>`` (the complete new rows) exist; the new rows are
+    put in place.  Twins left by inserts that failed are never renamed.
+    """
+    if spark.catalog.tableExists(name):
+        return
+    database, table = name.split(".", 1)
+    names = {t.name for t in spark.catalog.listTables(database)}
+    for prev in sorted(n for n in names if n.startswith(f"{table}__prev_")):
+        tag = prev[len(f"{table}__prev_"):]
+        if f"{table}__next_{tag}" in names:
+            spark.sql(f"ALTER TABLE {database}.{table}__next_{tag} RENAME TO {name}")
+            return
+
+
 def text_table_like(spark: SparkSession, df: DataFrame, name: str, width: int = 15,
                     jdbc_url: str | None = None, properties: dict | None = None) -> None:
     """Create an empty table with one ``VARCHAR(width)`` column per column of ``df``.
