@@ -126,6 +126,7 @@ def top_products_by_sales(fact: DataFrame, products: DataFrame, k: int = 10) ->
     totals = fact.groupBy("product_id").agg(F.sum(_money("sales")).alias("total"))
     top = totals.orderBy(F.col("total").desc(), F.col("product_id").asc()).limit(k)
     named = top.join(products.select("product_id", "product_name"), "product_id", "left")
+    # Ranks only the k rows kept, so one partition suffices.
     rank = F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("product_id").asc()))
     return named.select(
         rank.cast("int").alias("rank"), "product_id", "product_name",
