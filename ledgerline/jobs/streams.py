@@ -10,7 +10,6 @@ would.  Pass ``bounded=False`` to the ``start_*`` functions of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.jobs.warehouse import WAREHOUSE_DB
 from ledgerline.plans.cleaning import CLEAN_LINES_CTE as _CLEAN

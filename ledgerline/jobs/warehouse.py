@@ -5,7 +5,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators.checks import key_violations, orphan_count, union_all
 from ledgerline.plans.cleaning import clean_messages, decode_messages, quarantine_rows

@@ -17,7 +17,7 @@ from ledgerline.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from ledgerline.functions.text import is_missing
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans.cleaning import CLEAN_LINES_CTE, DECODE_SALES_MESSAGES_SQL
-from ledgerline.plans.warehouse import _FACT_SELECT, MONEY, _latest_sql, money_sum, summary_sql
+from ledgerline.plans.warehouse import _FACT_SELECT, MONEY, _latest_sql, summary_sql
 from ledgerline.schemas import DECIMAL_MEASURES, SALES_COLUMNS
 
 

@@ -7,7 +7,6 @@ import datetime
 import json
 
 import pytest
-from pyspark.sql import types as T
 
 from ledgerline.plans.cleaning import clean_lines, clean_messages, decode_messages, quarantine_rows
 from ledgerline.schemas import MESSAGE_SCHEMA, SALES_HEADERS
