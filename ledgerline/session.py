@@ -28,16 +28,19 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 200_000) -> dict[str, str]:
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 200_000,
+               state_on_disk_bytes: int = 64 << 30) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes``.
 
-    Shuffle partitions start at about one per ``partition_bytes`` of input
-    (adaptive execution then coalesces small ones and splits skewed ones),
+    Shuffle partitions start at about one per ``partition_bytes`` of input,
+    at most ``max_partitions`` (adaptive execution then coalesces small ones
+    and splits skewed ones),
     scans read ``partition_bytes`` splits, and broadcasts stay limited to
-    sides Spark has measured below the threshold.
+    sides Spark has measured below the threshold.  From
+    ``state_on_disk_bytes`` of input on, streaming state is kept in RocksDB.
     """
     partitions = max(8, min(max_partitions, input_bytes // partition_bytes + 1))
-    return {
+    conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -46,6 +49,14 @@ def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partition
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
     }
+    if input_bytes >= state_on_disk_bytes:
+        # Streaming state that may outgrow executor memory (running totals,
+        # dedupe hashes) lives in RocksDB, checkpointed as changelogs.
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return conf
 
 
 def object_store_conf(endpoint: str, access_key: str | None = None, secret_key: str | None = None,

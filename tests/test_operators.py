@@ -53,3 +53,13 @@ def test_key_violations_and_orphans(spark):
     assert (r.reference, r.orphan_rows) == ("k->p", 2)
     none = orphan_count(child.where(F.col("k") == "a"), "k", parent, "k", "x").collect()[0]
     assert none.orphan_rows == 0
+
+
+def test_scale_settings_grow_with_the_input():
+    from ledgerline.session import scale_conf
+
+    small, large = scale_conf(1 << 30), scale_conf(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
+    assert int(large["spark.sql.shuffle.partitions"]) == 200_000  # capped at max_partitions
+    assert "spark.sql.streaming.stateStore.providerClass" not in small
+    assert large["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
