@@ -36,4 +36,4 @@ def parse_date_any(c: Column, patterns: list[tuple[str, str]]) -> Column:
             parsed.append(F.when(c.rlike(pattern), F.try_to_date(c, f"yyyy{sep}MM{sep}dd")))
         else:
             raise ValueError(f"unknown date form: {kind}")
-    return F.coalesce(*parsed)
+    return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
