@@ -121,7 +121,8 @@ STREAM_DEDUPE_MESSAGES_SQL = _CLEAN + (
 )
 
 STREAM_HOURLY_SALES_SQL = _CLEAN + (
-    "SELECT date_trunc('hour', msg_ts) AS window_start, date_trunc('hour', msg_ts) + INTERVAL 1 HOUR AS window_end, "
+    "SELECT time_bucket(INTERVAL 1 HOUR, msg_ts) AS window_start, "
+    "time_bucket(INTERVAL 1 HOUR, msg_ts) + INTERVAL 1 HOUR AS window_end, "
     "CAST(count(*) AS BIGINT) AS messages, CAST(sum(quantity) AS BIGINT) AS quantity, "
     "CAST(sum(CAST(sales AS DECIMAL(30,4))) AS DOUBLE) AS sales FROM clean GROUP BY 1, 2"
 )
