@@ -1,11 +1,15 @@
 """Generic operators against brute-force answers on small built rows."""
 
 import random
+import tempfile
 
 from pyspark.sql import functions as F
 
 from ledgerline.operators.checks import key_violations, orphan_count
+from ledgerline.__main__ import main
 from ledgerline.operators.latest import latest_per_key
+from ledgerline.session import scale_conf
+from tests.conftest import data_dir
 
 
 def _brute_latest(rows, key_idx, order_idx, value_idx):
@@ -56,10 +60,16 @@ def test_key_violations_and_orphans(spark):
 
 
 def test_scale_settings_grow_with_the_input():
-    from ledgerline.session import scale_conf
-
     small, large = scale_conf(1 << 30), scale_conf(100 << 40)
     assert int(small["spark.sql.shuffle.partitions"]) == 8
     assert int(large["spark.sql.shuffle.partitions"]) == 200_000  # capped at max_partitions
     assert "spark.sql.streaming.stateStore.providerClass" not in small
     assert large["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
+
+
+def test_command_line_runs_a_job_into_parquet(spark):
+    out = tempfile.mkdtemp(prefix="cli-") + "/result"
+    assert main(["parquet_row_count", data_dir("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).collect()[0].row_count == spark.read.parquet(
+        f"{data_dir('sf0.001')}/sales_messages.parquet"
+    ).count()
