@@ -22,24 +22,28 @@ def _trigger(writer, bounded: bool):
     return writer.trigger(availableNow=True) if bounded else writer
 
 
-def start_clean_stream(stream: DataFrame, zone: str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
-    """Clean every message and append it as JSON lines to the processed zone.
+def start_clean_stream(stream: DataFrame, zone: str, checkpoint: str, bounded: bool = False,
+                       fmt: str = "json") -> StreamingQuery:
+    """Clean every message and append it to the processed zone, as JSON lines by default.
 
     Stateless: each row depends on one message only, so batch boundaries,
     arrival order and late timestamps do not change the result.  The file
     sink's commit log and the checkpoint's offsets make it exactly-once
-    across restarts.
+    across restarts.  ``fmt="parquet"`` writes a columnar zone, cheaper for
+    downstream jobs that read a few columns.
     """
     writer = (
-        clean_messages(stream).writeStream.format("json").outputMode("append")
+        clean_messages(stream).writeStream.format(fmt).outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", zone)
     )
     return _trigger(writer, bounded).start()
 
 
-def read_processed(spark: SparkSession, zone: str) -> DataFrame:
+def read_processed(spark: SparkSession, zone: str, fmt: str = "json") -> DataFrame:
     """The processed zone through its commit log."""
-    return read_json_typed(spark, zone, PROCESSED_SCHEMA)
+    if fmt == "json":
+        return read_json_typed(spark, zone, PROCESSED_SCHEMA)
+    return spark.read.schema(PROCESSED_SCHEMA).format(fmt).load(zone)
 
 
 def start_dedupe_stream(stream: DataFrame, zone: str, checkpoint: str, bounded: bool = False,

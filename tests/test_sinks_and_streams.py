@@ -136,3 +136,12 @@ def test_refresh_finishes_a_swap_that_stopped_between_renames(spark):
     assert [r.k for r in spark.table(table).collect()] == [2]
     refresh_table(spark.createDataFrame([(3,)], "k bigint"), table)
     assert [r.k for r in spark.table(table).collect()] == [3]
+
+
+def test_parquet_zone_holds_the_same_rows_as_the_json_zone(spark):
+    rows = {}
+    for fmt in ["json", "parquet"]:
+        base = tempfile.mkdtemp(prefix=f"zone-{fmt}-")
+        start_clean_stream(sales_stream(spark, data_dir("odd")), f"{base}/zone", f"{base}/ck", True, fmt).awaitTermination()
+        rows[fmt] = sorted(map(tuple, read_processed(spark, f"{base}/zone", fmt).collect()), key=repr)
+    assert rows["json"] == rows["parquet"]
