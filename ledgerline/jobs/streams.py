@@ -15,8 +15,10 @@ from ledgerline.jobs.warehouse import WAREHOUSE_DB
 from ledgerline.plans.cleaning import CLEAN_LINES_CTE as _CLEAN
 from ledgerline.plans.cleaning import QUARANTINE_COLUMNS
 from ledgerline.plans.market import BAR_TEXT_COLUMNS
-from ledgerline.schemas import PROCESSED_SCHEMA, QUOTE_PAYLOAD_SCHEMA, SALES_COLUMNS
-from ledgerline.session import fresh_dir, fresh_name
+from ledgerline.schemas import (
+    BAR_TEXT_SCHEMA, FACT_SCHEMA, PROCESSED_SCHEMA, QUARANTINE_SCHEMA, QUOTE_PAYLOAD_SCHEMA, SALES_COLUMNS,
+)
+from ledgerline.session import fresh_dir, fresh_name, read_parquet_or_empty
 from ledgerline.sinks.tables import declare_table, ensure_database
 from ledgerline.sources.messages import file_stream, message_files, table_files
 from ledgerline.streaming import market as market_streams
@@ -70,7 +72,7 @@ def stream_quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFra
     sales_streams.start_quarantine_stream(
         sales_stream(spark, tables_dir), f"{base}/processed", quarantine, f"{base}/checkpoint", True
     ).awaitTermination()
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    return read_parquet_or_empty(spark, quarantine, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
 def quarantine_zone(spark: SparkSession, zone: str) -> DataFrame:
@@ -84,12 +86,12 @@ def stream_intraday_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{base}/bars"
     payloads = file_stream(spark, table_files(tables_dir, "quote_payloads"), QUOTE_PAYLOAD_SCHEMA)
     market_streams.start_bar_stream(payloads, folder, f"{base}/checkpoint", True).awaitTermination()
-    return spark.read.parquet(folder).select(*BAR_TEXT_COLUMNS)
+    return read_parquet_or_empty(spark, folder, BAR_TEXT_SCHEMA).select(*BAR_TEXT_COLUMNS)
 
 
 def run_fact_append(spark: SparkSession, stream: DataFrame, fact_path: str, checkpoint: str) -> DataFrame:
     sales_streams.start_fact_append(stream, fact_path, checkpoint, bounded=True).awaitTermination()
-    return spark.read.parquet(fact_path)
+    return read_parquet_or_empty(spark, fact_path, FACT_SCHEMA)
 
 
 CUSTOMER_TABLE = f"{WAREHOUSE_DB}.dim_customer_current"

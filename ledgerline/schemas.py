@@ -121,6 +121,34 @@ DECLARED_JSON_SCHEMA = T.StructType(
     [T.StructField(c, _declared_json_type(c)) for c in SALES_COLUMNS]
 )
 
+# A quarantined message: identity, time, its text and why it was set aside.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_ts", T.TimestampType()),
+        T.StructField("value_text", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+# A row of the sales fact.
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("date_id", T.LongType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("discount", T.DoubleType()),
+        T.StructField("profit", T.DoubleType()),
+        T.StructField("shipping_cost", T.DoubleType()),
+        T.StructField("sales", T.DoubleType()),
+    ]
+)
+
 # Quote service payload row.
 QUOTE_PAYLOAD_SCHEMA = T.StructType(
     [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.json import json_kind
@@ -93,10 +94,15 @@ def start_hourly_sales(stream: DataFrame, target: str, checkpoint: str, bounded:
     return _trigger(writer, bounded).start()
 
 
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("messages", T.LongType()), T.StructField("quantity", T.LongType()),
+    T.StructField("sales", T.DoubleType()),
+])
+
+
 def read_hourly_sales(spark: SparkSession, target: str) -> DataFrame:
-    return read_current(spark, target, ["window_start"]).select(
-        "window_start", "window_end", "messages", "quantity", "sales"
-    )
+    return read_current(spark, target, ["window_start"], HOURLY_SCHEMA).select(*HOURLY_SCHEMA.fieldNames())
 
 
 SUMMARY_KEYS = ["order_date", "customer_id", "product_id"]
@@ -118,8 +124,16 @@ def start_sales_summary(stream: DataFrame, target: str, checkpoint: str, bounded
     return _trigger(writer, bounded).start()
 
 
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("order_date", T.DateType()), T.StructField("customer_id", T.StringType()),
+    T.StructField("product_id", T.StringType()), T.StructField("lines", T.LongType()),
+    T.StructField("quantity", T.LongType()), T.StructField("sales", T.DoubleType()),
+    T.StructField("profit", T.DoubleType()),
+])
+
+
 def read_sales_summary(spark: SparkSession, target: str) -> DataFrame:
-    return read_current(spark, target, SUMMARY_KEYS)
+    return read_current(spark, target, SUMMARY_KEYS, SUMMARY_SCHEMA).select(*SUMMARY_SCHEMA.fieldNames())
 
 
 def start_quarantine_stream(stream: DataFrame, zone: str, quarantine: str, checkpoint: str,

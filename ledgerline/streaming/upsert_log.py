@@ -11,8 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerline.operators.latest import latest_per_key
+from ledgerline.session import read_parquet_or_empty
 
 
 def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
@@ -24,8 +26,13 @@ def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_current(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The latest version of each key across all batches written so far."""
-    log = spark.read.parquet(target)
+def read_current(spark: SparkSession, target: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The latest version of each key across all batches written so far.
+
+    ``schema`` describes the rows (without the batch id); with no batch
+    written yet the result is empty.
+    """
+    log_schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    log = read_parquet_or_empty(spark, target, log_schema)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     return latest_per_key(log, keys, ["batch"], values).select(*keys, *values)

@@ -17,7 +17,10 @@ from ledgerline.sinks.files import write_csv
 from ledgerline.sinks.tables import declare_table, ensure_database, recover_refresh, refresh_table
 from ledgerline.sources.files import read_csv_text, read_sales_export
 from ledgerline.sources.messages import message_files
-from ledgerline.streaming.sales import read_processed, start_clean_stream, start_dedupe_stream, start_quarantine_stream
+from ledgerline.streaming.sales import (
+    read_hourly_sales, read_processed, read_sales_summary, start_clean_stream, start_dedupe_stream,
+    start_hourly_sales, start_quarantine_stream, start_sales_summary,
+)
 from tests.conftest import data_dir
 
 ODD_TEXT = ['x "y", z', "  padded  ", "\ttab", "Jöss Váscroft", "00501", "a,b", '""', "NULL"]
@@ -145,3 +148,13 @@ def test_parquet_zone_holds_the_same_rows_as_the_json_zone(spark):
         start_clean_stream(sales_stream(spark, data_dir("odd")), f"{base}/zone", f"{base}/ck", True, fmt).awaitTermination()
         rows[fmt] = sorted(map(tuple, read_processed(spark, f"{base}/zone", fmt).collect()), key=repr)
     assert rows["json"] == rows["parquet"]
+
+
+def test_streams_over_an_empty_topic_return_no_rows(spark):
+    base = tempfile.mkdtemp(prefix="empty-")
+    topic = f"{base}/topic"
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(topic)
+    start_hourly_sales(message_files(spark, topic), f"{base}/h", f"{base}/ck1", True).awaitTermination()
+    start_sales_summary(message_files(spark, topic), f"{base}/s", f"{base}/ck2", True).awaitTermination()
+    assert read_hourly_sales(spark, f"{base}/h").count() == 0
+    assert read_sales_summary(spark, f"{base}/s").count() == 0
