@@ -1,6 +1,7 @@
 """Generic operators against brute-force answers on small built rows."""
 
 import random
+from collections import Counter
 import tempfile
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.checks import key_violations, orphan_count
 from ledgerline.__main__ import main
 from ledgerline.operators.latest import latest_per_key
+from ledgerline.plans.reports import customer_lifetime_totals, heavy_customers
 from ledgerline.session import scale_conf
 from tests.conftest import data_dir
 
@@ -73,3 +75,20 @@ def test_command_line_runs_a_job_into_parquet(spark):
     assert spark.read.parquet(out).collect()[0].row_count == spark.read.parquet(
         f"{data_dir('sf0.001')}/sales_messages.parquet"
     ).count()
+
+
+def test_hot_customer_holding_a_third_of_lines(spark):
+    # Made-up lines: one customer holds a third of them.
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        cust = "HOT" if i % 3 == 0 else f"C{rng.randint(0, 400)}"
+        rows.append((cust, f"O{i // 2}", 1, 1.5, 0.5, None))
+    df = spark.createDataFrame(rows, "customer_id string, order_id string, quantity int, sales double, profit double, order_date date")
+    counts = Counter(r[0] for r in rows)
+    heavy = {r.customer_id: r.est_lines for r in heavy_customers(df.repartition(16)).collect()}
+    assert heavy["HOT"] == counts["HOT"]
+    assert all(counts[c] >= 0.005 * len(rows) for c in heavy)
+    hot = [r for r in customer_lifetime_totals(df.repartition(16)).collect() if r.customer_id == "HOT"][0]
+    assert hot.lines == counts["HOT"]
+    assert hot.orders == len({r[1] for r in rows if r[0] == "HOT"})
