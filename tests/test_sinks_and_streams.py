@@ -158,3 +158,14 @@ def test_streams_over_an_empty_topic_return_no_rows(spark):
     start_sales_summary(message_files(spark, topic), f"{base}/s", f"{base}/ck2", True).awaitTermination()
     assert read_hourly_sales(spark, f"{base}/h").count() == 0
     assert read_sales_summary(spark, f"{base}/s").count() == 0
+
+
+def test_files_outside_the_commit_log_are_not_read(spark):
+    base = tempfile.mkdtemp(prefix="uncommitted-")
+    topic, zone, ck = f"{base}/topic", f"{base}/zone", f"{base}/ck"
+    _write_messages(spark, topic, range(0, 4))
+    run_clean_stream(spark, message_files(spark, topic), zone, ck)
+    # A made-up stray file, as an uncommitted batch would leave behind.
+    with open(f"{zone}/part-stray.json", "w", encoding="utf-8") as f:
+        f.write(json.dumps({"topic": "t", "msg_partition": 0, "msg_offset": 999}) + "\n")
+    assert sorted(r.msg_offset for r in read_processed(spark, zone).collect()) == [0, 1, 2, 3]
