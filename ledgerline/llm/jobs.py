@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import quality
+from ledgerline.llm import near_dedup, quality
 from ledgerline.session import read_table
 
 
@@ -16,3 +16,8 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, score and verdict of the quality rules for every document."""
     docs = read_table(spark, tables_dir, "documents")
     return quality.judged(docs, quality.train(docs, read_table(spark, tables_dir, "labels")))
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count, component and kept flag of every document."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
