@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import near_dedup, quality
+from ledgerline.llm import near_dedup, passage_dedup, quality
 from ledgerline.session import read_table
 
 
@@ -21,3 +21,8 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count, component and kept flag of every document."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage that another document holds already, with its place in the original text."""
+    return passage_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
