@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import near_dedup, passage_dedup, quality
+from ledgerline.llm import near_dedup, passage_dedup, quality, secret_scan
 from ledgerline.session import read_table
 
 
@@ -26,3 +26,9 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage that another document holds already, with its place in the original text."""
     return passage_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of credentials in every document, with counts by pattern."""
+    docs = read_table(spark, tables_dir, "documents")
+    return secret_scan.scanned(docs, secret_scan.train(secret_scan.labelled_samples(docs)))
