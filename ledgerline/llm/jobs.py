@@ -6,12 +6,19 @@ returns one row per document, page or vector (or what its docstring says).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import near_dedup, passage_dedup, quality, secret_scan
+from ledgerline.llm import near_dedup, packing, passage_dedup, quality, secret_scan
 from ledgerline.session import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment names as ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, score and verdict of the quality rules for every document."""
     docs = read_table(spark, tables_dir, "documents")
@@ -32,3 +39,8 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of credentials in every document, with counts by pattern."""
     docs = read_table(spark, tables_dir, "documents")
     return secret_scan.scanned(docs, secret_scan.train(secret_scan.labelled_samples(docs)))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token pieces with the training sequence and offset they take."""
+    return packing.packed(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
