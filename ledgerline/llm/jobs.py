@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import near_dedup, packing, passage_dedup, quality, secret_scan
+from ledgerline.llm import html_text, near_dedup, packing, passage_dedup, quality, secret_scan
 from ledgerline.session import read_table
 
 
@@ -44,3 +44,8 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces with the training sequence and offset they take."""
     return packing.packed(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.page_texts(read_table(spark, tables_dir, "pages"))
