@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import html_text, near_dedup, packing, passage_dedup, quality, secret_scan
+from ledgerline.llm import html_text, near_dedup, packing, passage_dedup, quality, secret_scan, vector_dedup
 from ledgerline.session import read_table
 
 
@@ -49,3 +49,8 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_text.page_texts(read_table(spark, tables_dir, "pages"))
+
+
+def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, component and kept flag of every vector among those of its label."""
+    return vector_dedup.near_vectors(read_table(spark, tables_dir, "embeddings"))
