@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import html_text, near_dedup, packing, passage_dedup, quality, secret_scan, vector_dedup
-from ledgerline.session import read_table
+from ledgerline.llm import html_text, near_dedup, packing, passage_dedup, quality, secret_scan, vector_dedup, warc
+from ledgerline.session import fresh_dir, read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -54,3 +54,10 @@ def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, component and kept flag of every vector among those of its label."""
     return vector_dedup.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to a new web archive, read the archive back and return its records without payloads."""
+    folder = fresh_dir(spark, "archive")
+    manifest = warc.write_archive(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archive(manifest, folder).drop("payload", "url")
