@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import html_text, near_dedup, packing, passage_dedup, quality, secret_scan, vector_dedup, warc
+from ledgerline.llm import backoff_model, html_text, near_dedup, packing, passage_dedup, quality, secret_scan, vector_dedup, warc
 from ledgerline.session import fresh_dir, read_table
 
 
@@ -61,3 +61,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "archive")
     manifest = warc.write_archive(read_table(spark, tables_dir, "pages"), folder)
     return warc.read_archive(manifest, folder).drop("payload", "url")
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stupid-backoff score of every document under the pair counts of all documents."""
+    return backoff_model.scored(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))

@@ -20,9 +20,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerline.llm.grouping_genetic import Packing, cost, evolve
+from ledgerline.llm.word_encoder import WordEncoder
 from ledgerline.session import cut_lineage
 
 CAPACITY = 4096
@@ -36,31 +36,6 @@ _ISLAND = "block long, island int, items array<long>, lengths array<int>, elites
 _PLACES = "block long, item long, length int, sequence_id long, offset long, filled long"
 
 
-class WordEncoder:
-    """Token ids of texts, remembering those of each word.
-
-    Works for tokenizers that drop white space and never join words across
-    it.  At most ``most_words`` words are remembered at a time.
-    """
-
-    def __init__(self, definition: str, most_words: int = 400_000) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.known: dict[bytes, bytes] = {}
-        self.most_words = most_words
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = (text or "").encode().split()
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        new = list(set(words).difference(self.known))
-        encodings = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encodings))
-        return b"".join(map(self.known.__getitem__, words))
-
-
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: ``doc_id, piece, start, length, ids_crc32``.
 
