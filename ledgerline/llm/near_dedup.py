@@ -109,25 +109,31 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @F.pandas_udf(T.BooleanType())
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
-    def similar(x: bytes, y: bytes) -> bool:
-        p, q = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        small, large = sorted((len(p), len(q)))
-        if 100 * small < PERCENT * large:
-            return False
-        shared = small + large - len(np.unique(np.concatenate((p, q))))
-        return 100 * shared >= PERCENT * (small + large - shared)
+    return pd.Series([bool(_linked([x], [y])[0, 0]) for x, y in zip(a, b)])
 
-    return pd.Series([similar(x, y) for x, y in zip(a, b)])
 
+def _linked(left: list[bytes], right: list[bytes], width: int = 4096) -> np.ndarray:
+    """For each set on the left and each on the right, whether they are similar enough.
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` of document ids whose whole sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = cut_lineage(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_set_rows, "doc_id long, shingles binary"),
-                       "shingle-sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(right, "b").join(left, "a").filter(_similar("left", "right")).select("a", "b")
+    Shared shingles are counted as a product of membership matrices, ``width``
+    shingles at a time.
+    """
+    sides = [[np.frombuffer(s, np.uint64) for s in sets] for sets in (left, right)]
+    sizes = [np.array([len(s) for s in sets], np.int64) for sets in sides]
+    values = [np.concatenate(sets) for sets in sides]
+    owners = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    both = np.intersect1d(*values)
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for at in range(0, len(both), width):
+        columns = both[at : at + width]
+        member = []
+        for value, owner, n in zip(values, owners, sizes):
+            place = np.minimum(np.searchsorted(columns, value), len(columns) - 1)
+            hit = columns[place] == value
+            member.append(np.zeros((len(n), len(columns)), np.float32))
+            member[-1][owner[hit], place[hit]] = 1
+        shared += np.rint(member[0] @ member[1].T).astype(np.int64)
+    return 100 * shared >= PERCENT * (sizes[0][:, None] + sizes[1][None, :] - shared)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -144,20 +150,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         texts.mapInArrow(_sketch_rows, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "sketches")
     usable = rows.filter("doc_id is not null and n_shingles > 0")
     classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    members = cut_lineage(
-        usable.join(classes, ["set_key", "doc_id"], "left_semi").select("doc_id", F.explode("bands").alias("band")),
-        "bands")
-
-    # The smallest member stands for its band: one comparison for each other member.
-    heads = members.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
-    pairs = members.join(heads, "band").filter("doc_id > head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
-    links = cut_lineage(_confirmed(cut_lineage(pairs.distinct(), "pairs"), texts), "confirmed")
+    members = usable.join(classes, ["set_key", "doc_id"], "left_semi").select("doc_id", F.explode("bands").alias("band"))
+    groups = cut_lineage(_groups_by_head(members), "groups")
+    wanted = groups.select("doc_id").distinct()
+    sets = cut_lineage(
+        _roughly(texts, wanted).join(wanted, "doc_id", "left_semi").mapInArrow(_set_rows, "doc_id long, shingles binary")
+        .dropDuplicates(["doc_id"]), "shingle-sets")
+
+    # One comparison with the head joins most of a group; the rest is compared with all members.
+    links = cut_lineage(_links_to_head(groups, sets), "links-to-head")
     found = components(links)
-
-    # A band may still hold several components. All its pairs that cross them are compared as well.
-    crossing = cut_lineage(_crossing_pairs(members, found), "pairs")
-    more = _confirmed(crossing, texts)
-    found = components(links.union(more))
+    found = components(found.toDF("a", "b").union(_other_links(groups, sets, found)))
 
     joined = classes.join(found, classes.doc_id == found.node, "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
@@ -167,20 +170,77 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _crossing_pairs(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of one band and different components.
+def _roughly(texts: DataFrame, wanted: DataFrame, residues: int = 1 << 20) -> DataFrame:
+    """The wanted texts and few others, found without moving any text.
+
+    At most ``residues`` hash residues are broadcast. The more ids are wanted,
+    the more other texts pass; no wanted one is lost.
+    """
+    residue = F.pmod(F.xxhash64("doc_id"), F.lit(residues)).alias("residue")
+    some = F.broadcast(wanted.select(residue).distinct())
+    return texts.join(some, F.pmod(F.xxhash64("doc_id"), F.lit(residues)) == some.residue, "left_semi")
+
+
+def _groups_by_head(members: DataFrame) -> DataFrame:
+    """``head, doc_id``: documents that share a band, under the band's most central member, itself included.
+
+    The member with the most company over all its bands is the likeliest
+    origin of the others.  Bands with the same head form one group.
+    """
+    sizes = members.groupBy("band").count().filter("count > 1")
+    shared = cut_lineage(members.join(sizes, "band"), "shared-bands")
+    company = shared.groupBy("doc_id").agg(F.sum("count").alias("company"))
+    heads = shared.join(company, "doc_id").groupBy("band").agg(
+        F.max(F.struct("company", -F.col("doc_id"))).alias("best")).select("band", (-F.col("best.col2")).alias("head"))
+    return shared.join(heads, "band").select("head", "doc_id").distinct()
+
+
+def _links_to_head(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    members = groups.filter("head != doc_id").join(sets, "doc_id")
+    heads = sets.select(F.col("doc_id").alias("head"), F.col("shingles").alias("of_head"))
+    return members.join(heads, "head").filter(_similar("shingles", "of_head")).select(
+        F.col("head").alias("a"), F.col("doc_id").alias("b"))
+
+
+def _other_links(groups: DataFrame, sets: DataFrame, found: DataFrame, block: int = 512) -> DataFrame:
+    """Links between components that still share a group, at least one for any two that are linked.
 
-    Of such a pair one side at least is outside the band's largest component,
-    so only those few are joined to the band's members.
+    Of such a link one end at least lies outside the group's largest
+    component.  Those documents are compared with all members, in blocks that
+    are each a task's work; no pairs are written but the links found.
     """
-    placed = members.join(found, members.doc_id == found.node, "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    sizes = placed.groupBy("band", "component").count()
-    largest = sizes.groupBy("band").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n"))
-    mixed = placed.join(largest.filter("n > 1"), "band")
-    others = mixed.filter("component != largest").select("band", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
-    return others.join(mixed, "band").filter("component != cx").select(
-        F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
+    placed = groups.join(found, groups.doc_id == found.node, "left").select(
+        "head", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    sizes = placed.groupBy("head", "component").count()
+    plan = sizes.groupBy("head").agg(
+        F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("members"), F.count("*").alias("parts"),
+    ).filter("parts > 1").select(
+        "head", F.col("most.component").alias("largest"),
+        F.ceil((F.col("members") - F.col("most.count")) / block).cast("int").alias("rows"),
+        F.ceil(F.col("members") / block).cast("int").alias("columns"))
+    mixed = cut_lineage(placed.join(plan, "head"), "mixed-groups")
+
+    def dealt(side: DataFrame, own: str, other: str, left: bool) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("doc_id"), F.col(own)).cast("int").alias(own[0])
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[0])
+        cells = side.select("head", "doc_id", "component", own_block, every, F.lit(left).alias("left"))
+        return cells.select("head", "r", "c", "left", "doc_id", "component")
+
+    cells = dealt(mixed.filter("component != largest"), "rows", "columns", True).unionByName(
+        dealt(mixed, "columns", "rows", False))
+    return cells.join(sets, "doc_id").groupBy("head", "r", "c").applyInPandas(_cell_links, "a long, b long")
+
+
+def _cell_links(cell: pd.DataFrame) -> pd.DataFrame:
+    left, right = cell[cell.left], cell[~cell.left]
+    links = []
+    if len(left) and len(right):
+        found = _linked(list(left.shingles), list(right.shingles))
+        found &= left.component.to_numpy()[:, None] != right.component.to_numpy()[None, :]
+        for i in np.flatnonzero(found.any(axis=1)):
+            # One link for each component is enough to join it.
+            links += [(left.doc_id.iloc[i], other) for other in np.unique(right.component.to_numpy()[found[i]])]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ def labelled_samples(docs: DataFrame, most_docs: int = 2_000) -> DataFrame:
     Random strings are encodings of the texts' digests; ordinary ones are the
     texts' words, alone and joined in pairs as identifiers are.
     """
-    chosen = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).orderBy(
-        F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(most_docs)
+    # Ids alone are ordered and broadcast, of which there are most_docs at most.
+    ids = docs.filter("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
+    chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi").select(F.coalesce("text", F.lit("")).alias("text"))
     digest = F.base64(F.unhex(F.sha2("text", 512)))
     random = F.array(F.sha2("text", 256), F.upper(F.md5("text")), digest, F.upper(digest), F.translate(digest, "+/=", "_-"))
     words = F.regexp_extract_all("text", F.lit("[A-Za-z0-9]+"), F.lit(0))
