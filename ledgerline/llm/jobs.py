@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import backoff_model, html_text, near_dedup, packing, passage_dedup, quality, secret_scan, vector_dedup, warc
+from ledgerline.llm import backoff_model, html_text, near_dedup, packing, passage_dedup, pieces, quality, secret_scan, vector_dedup, warc
 from ledgerline.session import fresh_dir, read_table
 
 
@@ -66,3 +66,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stupid-backoff score of every document under the pair counts of all documents."""
     return backoff_model.scored(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return pieces.encoded(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
