@@ -12,7 +12,7 @@ def parse_day_month_year(c: Column, sep: str) -> Column:
     Day and month take one or two digits, the year exactly four.  Impossible
     dates such as 31-2-2020 are null.  The text is not trimmed.
     """
-    pattern = rf"^[0-9]{{1,2}}[{sep}][0-9]{{1,2}}[{sep}][0-9]{{4}}$"
+    pattern = rf"^[0-9]{{1,2}}[{sep}][0-9]{{1,2}}[{sep}][0-9]{{4}}\z"
     return F.when(c.rlike(pattern), F.try_to_date(c, f"d{sep}M{sep}yyyy"))
 
 
@@ -32,7 +32,7 @@ def parse_date_any(c: Column, patterns: list[tuple[str, str]]) -> Column:
         if kind == "dmy":
             parsed.append(parse_day_month_year(c, sep))
         elif kind == "ymd":
-            pattern = rf"^[0-9]{{4}}[{sep}][0-9]{{2}}[{sep}][0-9]{{2}}$"
+            pattern = rf"^[0-9]{{4}}[{sep}][0-9]{{2}}[{sep}][0-9]{{2}}\z"
             parsed.append(F.when(c.rlike(pattern), F.try_to_date(c, f"yyyy{sep}MM{sep}dd")))
         else:
             raise ValueError(f"unknown date form: {kind}")

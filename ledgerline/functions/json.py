@@ -1,59 +1,53 @@
-"""JSON decoding helpers."""
+"""Strict JSON decoding helpers."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
+# A text is parsed as the first element of an array that ends in this one. Only
+# a text that is a single JSON value leaves exactly these two elements.
+_END = "_end"
+_STRICT = {"allowSingleQuotes": "false"}
+_NUMBER = r"-?(?:(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?|Infinity)|NaN"
+
 
-# The JSON writer used by ``from_json`` quotes non-finite numbers when it
-# turns a bare number back into text; these map them back to the literal.
-_NON_FINITE = ['"NaN"', '"Infinity"', '"-Infinity"']
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f', {{"{_END}": "1"}}]'))
 
 
 def parse_object(text: Column, fields: list[str]) -> Column:
-    """Parse ``text`` as one JSON object and return a struct of its ``fields``.
+    """Parse ``text`` as one JSON object and return a struct of its ``fields``; null when it is none.
 
     Every field is read as text: a JSON string gives its value, a number or
-    boolean its literal.  The struct also holds ``_corrupt``, which is set when
-    the text is not a JSON object; :func:`is_object` tests for that.
+    boolean its literal as written.  Trailing text, a second object and single
+    quotes make the text no object.
     """
-    schema = T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]
-    )
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-
-
-def is_object(parsed: Column) -> Column:
-    """True when :func:`parse_object` read a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
-
-
-def only_objects(parsed: Column) -> Column:
-    """The parsed struct when the text was a JSON object, else null."""
-    return F.when(is_object(parsed), parsed)
-
-
-def field_text(obj: Column, field: str) -> Column:
-    """Text of one field of a struct from :func:`only_objects`."""
-    v = obj[field]
-    return F.when(v.isin(*_NON_FINITE), F.translate(v, '"', "")).otherwise(v)
+    if fields:
+        # Bare numbers are quoted first: the parser would rewrite them (12.50 as 12.5).
+        names = "|".join(re.escape(f).replace(r"\ ", " ") for f in fields)
+        text = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in [*fields, _END]]))
+    parsed = F.from_json(_wrapped(text), schema, _STRICT)
+    whole = (F.size(parsed) == 2) & F.get(parsed, 1)[_END].isNotNull()
+    return F.when(whole, F.get(parsed, 0))
 
 
-def object_field(parsed: Column, field: str) -> Column:
-    """Text of one field of a parsed object; null when the text was not an object."""
-    return field_text(only_objects(parsed), field)
+def is_json(text: Column) -> Column:
+    """True when the text is one JSON value of any kind."""
+    parsed = F.from_json(_wrapped(text), T.ArrayType(T.StringType()), _STRICT)
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 1).contains(_END), F.lit(False))
 
 
 def json_kind(text: Column) -> Column:
     """'empty', 'not_json', 'not_object' or null (an object) for a text value."""
-    parsed = parse_object(text, [])
     return (
         F.when(text.isNull() | (F.length(text) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("not_json"))
-        .when(is_object(parsed), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+        .when(parse_object(text, []).isNotNull(), F.lit(None).cast("string"))
+        .when(is_json(text), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )

@@ -2,7 +2,8 @@
 
 Text must match the pattern as a whole after trimming spaces; anything else
 is null.  No thousands separators, no ``NaN`` and no locale forms are
-accepted, which keeps the rules identical in every engine.
+accepted, which keeps the rules identical in every engine.  Patterns end in
+``\\z`` because ``$`` also matches before a final line feed.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain integer: optional sign, digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal number: optional sign, digits with an optional point (or a leading
 # point), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_integer(c: Column, type_name: str = "bigint") -> Column:
@@ -37,7 +38,7 @@ def parse_fixed_decimal(c: Column, precision: int, scale: int) -> Column:
     t = F.trim(c)
     wide = t.try_cast("decimal(38,18)")
     return F.when(
-        t.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"),
+        t.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"),
         F.round(wide, scale).try_cast(f"decimal({precision},{scale})"),
     )
 

@@ -67,8 +67,10 @@ def load_store(spark: SparkSession, raw: DataFrame, database: str = STORE_DB) ->
     """
     declare_store(spark, database)
     staged_path = fresh_dir(spark, "store_rows")
-    normalize.all_tables_at_once(raw).write.partitionBy("table_name").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    rows = normalize.all_tables_at_once(raw)
+    rows.write.partitionBy("table_name").parquet(staged_path)
+    # Declared, because an export without rows leaves no file to infer from.
+    staged = spark.read.schema(rows.schema).parquet(staged_path)
     counts = []
     for table, columns in normalize.TABLES.items():
         rows = staged.where(F.col("table_name") == table).select(*[c for c, _ in columns])

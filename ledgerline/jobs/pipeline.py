@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.jobs import streams, warehouse
 from ledgerline.jobs.files import declare_all
 from ledgerline.plans.cleaning import CLEAN_LINES_CTE
-from ledgerline.plans.warehouse import SALES_SUMMARY_SQL
+from ledgerline.plans.warehouse import SALES_SUMMARY_SQL, build_star
 from ledgerline.schemas import DATE_COLUMNS, DECLARED_JSON_SCHEMA, SALES_COLUMNS, STAGING_SCHEMA
 from ledgerline.session import fresh_dir
 from ledgerline.sinks.files import CSV_OPTIONS, write_csv
@@ -16,12 +16,12 @@ from ledgerline.sources.files import read_json_typed
 from ledgerline.streaming.sales import read_processed
 
 
-def stage_snapshot(spark: SparkSession, zone: str, staging: str) -> DataFrame:
+def stage_snapshot(spark: SparkSession, zone: str, staging: str, fmt: str = "json") -> DataFrame:
     """Rewrite the committed processed rows as one headered CSV snapshot, replacing the old one.
 
     Returns the snapshot read back under the staging schema.
     """
-    write_csv(read_processed(spark, zone).select(*SALES_COLUMNS), staging)
+    write_csv(read_processed(spark, zone, fmt).select(*SALES_COLUMNS), staging)
     return read_staging(spark, staging)
 
 
@@ -36,35 +36,29 @@ def read_staging(spark: SparkSession, staging: str) -> DataFrame:
     return spark.read.schema(STAGING_SCHEMA).options(**opts).option("multiLine", "true").csv(staging)
 
 
-def staged_lines(staging: DataFrame) -> DataFrame:
-    """Staging rows as clean lines: dates parsed back from ``yyyy-MM-dd``."""
-    return staging.select(
-        *[F.to_date(F.col(c), "yyyy-MM-dd").alias(c) if c in DATE_COLUMNS else F.col(c) for c in SALES_COLUMNS]
-    )
-
-
 class StarCheckFailed(RuntimeError):
     pass
 
 
 def run_warehouse(spark: SparkSession, stream: DataFrame, base: str, check: bool = True) -> DataFrame:
     """Stream-clean ``stream`` into ``{base}/processed``, stage it, build and store the star,
-    refresh the mart and check keys and references.  Returns the mart.
+    check keys and references, then refresh the mart.  Returns the mart.
+
+    The zone is columnar and the star is built from it; the CSV snapshot is
+    an output for other readers.  A star that fails its checks leaves the
+    previous mart in place.
     """
     zone, staging = f"{base}/processed", f"{base}/staging"
-    streams.run_clean_stream(spark, stream, zone, f"{base}/checkpoint")
-    snapshot = stage_snapshot(spark, zone, staging)
+    lines = streams.run_clean_stream(spark, stream, zone, f"{base}/checkpoint", "parquet")
+    stage_snapshot(spark, zone, staging, "parquet")
     declare_all(spark)
-    # The six builds share one parse of the CSV snapshot: its lines are
-    # materialised once as Parquet and each build reads only its columns.
-    star = warehouse.build_warehouse(spark, staged_lines(snapshot))
-    mart = warehouse.refresh_mart(spark, star)
+    star = warehouse.write_star(spark, build_star(lines))
     if check:
-        bad_keys = warehouse.star_key_violations(star.tables(), mart).limit(1).count()
+        bad_keys = warehouse.star_key_violations(star.tables(), None).limit(1).count()
         orphans = warehouse.star_orphans(star.tables()).where(F.col("orphan_rows") > 0).count()
         if bad_keys or orphans:
             raise StarCheckFailed(f"star checks failed: keys={bad_keys} references={orphans}")
-    return mart
+    return warehouse.refresh_mart(spark, star)
 
 
 def sales_warehouse_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from ledgerline.jobs.warehouse import clean_sales_lines, messages, summary_of
 from ledgerline.plans.warehouse import build_star
 from ledgerline.plans import reports
 from ledgerline.plans.cleaning import clean_messages, decode_messages
+from ledgerline.schemas import SALES_COLUMNS
 from ledgerline.session import read_table
 
 
@@ -17,17 +18,18 @@ def _star(spark: SparkSession, tables_dir: str):
     return build_star(clean_sales_lines(spark, tables_dir))
 
 
-def deduped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean lines with re-sent and corrected messages collapsed per row id."""
+def deduped_lines(spark: SparkSession, tables_dir: str, columns: list[str] = SALES_COLUMNS) -> DataFrame:
+    """``columns`` of the clean lines with re-sent and corrected messages collapsed per row id."""
     clean = clean_messages(
         messages(spark, tables_dir), keep=["topic", "msg_partition", "msg_offset", "msg_ts"]
     )
-    return reports.latest_sent_lines(clean)
+    return reports.latest_sent_lines(clean, columns)
 
 
 def dedupe_resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One clean line per row id, from the message sent last."""
-    return deduped_lines(spark, tables_dir).select(*reports.DEDUPE_COLUMNS)
+    columns = [c for c in reports.DEDUPE_COLUMNS if c in SALES_COLUMNS]
+    return deduped_lines(spark, tables_dir, columns).select(*reports.DEDUPE_COLUMNS)
 
 
 def deduplicated_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,8 +45,7 @@ def monthly_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_region_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals and distinct orders per market and region."""
-    star = _star(spark, tables_dir)
-    return reports.market_region_sales(star.fact_sales, star.dim_location)
+    return reports.market_region_sales(clean_sales_lines(spark, tables_dir))
 
 
 def top_products_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,3 +92,13 @@ def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaning_adjustments_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many values the cleaning rules replaced or changed, per measure."""
     return reports.cleaning_adjustments(decode_messages(messages(spark, tables_dir)))
+
+
+def sales_by_segment_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly sales, profit and distinct customers by the customer's segment at the time of the line."""
+    return reports.sales_by_segment_year(clean_sales_lines(spark, tables_dir))
+
+
+def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages stamped earlier than one at a lower offset of the same topic partition."""
+    return reports.late_messages(messages(spark, tables_dir))

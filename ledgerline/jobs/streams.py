@@ -25,14 +25,15 @@ from ledgerline.streaming import market as market_streams
 from ledgerline.streaming import sales as sales_streams
 
 
-def sales_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def sales_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """The messages as a stream, a bounded number of files to a micro-batch."""
     return message_files(spark, table_files(tables_dir, "sales_messages"), max_files_per_trigger)
 
 
-def run_clean_stream(spark: SparkSession, stream: DataFrame, zone: str, checkpoint: str) -> DataFrame:
+def run_clean_stream(spark: SparkSession, stream: DataFrame, zone: str, checkpoint: str, fmt: str = "json") -> DataFrame:
     """Run the cleaning stream until caught up; return the zone as committed."""
-    sales_streams.start_clean_stream(stream, zone, checkpoint, bounded=True).awaitTermination()
-    return sales_streams.read_processed(spark, zone)
+    sales_streams.start_clean_stream(stream, zone, checkpoint, True, fmt).awaitTermination()
+    return sales_streams.read_processed(spark, zone, fmt)
 
 
 def stream_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

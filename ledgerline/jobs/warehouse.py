@@ -126,10 +126,10 @@ def build_dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales fact at order-line grain.
 
-    Its keys are computed from each line, so it is written without joining
-    the dimensions back; ``check_star_foreign_keys`` proves the references.
+    The dimensions are built from the same lines and stored with it, so its
+    keys always refer to current rows.
     """
-    return _one_table(spark, tables_dir, "fact_sales")
+    return build_warehouse(spark, clean_sales_lines(spark, tables_dir)).fact_sales
 
 
 def declare_mart(spark: SparkSession) -> str:

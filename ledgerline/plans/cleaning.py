@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_date_any
-from ledgerline.functions.json import field_text, json_kind, only_objects, parse_object
+from ledgerline.functions.json import json_kind, parse_object
 from ledgerline.functions.numbers import parse_decimal, parse_integer, zero_if_null
 from ledgerline.functions.text import SENTINEL, fill_missing_text
 from ledgerline.schemas import (
@@ -51,8 +51,7 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
     # into a second evaluation of the parse; the fields are then cheap
     # struct lookups.
     once = messages.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
-    obj = only_objects(F.col("_parsed"))
-    return once.select(*keep, *[field_text(obj, header).alias(name) for header, name in SALES_HEADERS])
+    return once.select(*keep, *[F.col("_parsed")[header].alias(name) for header, name in SALES_HEADERS])
 
 
 def clean_lines(decoded: DataFrame, sentinel: str = SENTINEL, net_profit: bool = False,

@@ -13,34 +13,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ledgerline.functions.dates import parse_day_month_year
+from ledgerline.functions.money import money_parts, money_sum, money_total
 from ledgerline.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from ledgerline.functions.text import is_missing
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans.cleaning import CLEAN_LINES_CTE, DECODE_SALES_MESSAGES_SQL
-from ledgerline.plans.warehouse import _FACT_SELECT, MONEY, _latest_sql, summary_sql
+from ledgerline.plans.warehouse import _FACT_SELECT, _latest_sql, summary_sql
 from ledgerline.schemas import DECIMAL_MEASURES, SALES_COLUMNS
 
 
-def _money(c: str) -> Column:
-    return F.col(c).cast(MONEY)
-
-
 # ---------------------------------------------------------------------------
 # Resent lines
 
 DEDUPE_ORDER = ["msg_ts", "topic", "msg_partition", "msg_offset"]
 
 
-def latest_sent_lines(clean_with_ts: DataFrame) -> DataFrame:
-    """One clean line per non-null row id: the one sent last.
+def latest_sent_lines(clean_with_ts: DataFrame, columns: list[str] = SALES_COLUMNS) -> DataFrame:
+    """One clean line per non-null row id with its message and ``columns``: the one sent last.
 
     Messages compare by ``msg_ts``, then topic, partition and offset, all
     descending.
     """
     lines = clean_with_ts.where(F.col("row_id").isNotNull())
-    values = [c for c in lines.columns if c not in ("row_id", *DEDUPE_ORDER)]
+    values = [c for c in columns if c not in ("row_id", *DEDUPE_ORDER)]
     latest = latest_per_key(lines, "row_id", DEDUPE_ORDER, values + ["topic", "msg_partition", "msg_offset"])
-    return latest.select("topic", "msg_partition", "msg_offset", *[c for c in SALES_COLUMNS])
+    return latest.select("topic", "msg_partition", "msg_offset", *[c for c in columns if c not in DEDUPE_ORDER])
 
 
 DEDUPE_COLUMNS = [
@@ -85,35 +82,29 @@ def monthly_category_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("quantity").cast("bigint").alias("quantity"),
-            F.sum(_money("sales")).alias("sales"),
-            F.sum(_money("profit")).alias("profit"),
+            *money_parts("sales"), *money_parts("profit"),
         )
     )
     joined = per_product.join(products.select("product_id", "category"), "product_id")
     return joined.groupBy("year", "month", "category").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("sales").cast("double").alias("sales"),
-        F.sum("profit").cast("double").alias("profit"),
+        money_total("sales").alias("sales"),
+        money_total("profit").alias("profit"),
     )
 
 
-def market_region_sales(fact: DataFrame, locations: DataFrame) -> DataFrame:
-    """Lines, distinct orders, sales and profit per (market, region)."""
-    per_order = fact.groupBy("location_id", "order_id").agg(
+def market_region_sales(clean: DataFrame) -> DataFrame:
+    """Lines, distinct orders, sales and profit per (market, region) of the ship-to address."""
+    per_order = clean.where(F.col("order_id").isNotNull()).groupBy("market", "region", "order_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(_money("sales")).alias("sales"),
-        F.sum(_money("profit")).alias("profit"),
+        *money_parts("sales"), *money_parts("profit"),
     )
-    placed = per_order.join(locations.select("location_id", "market", "region"), "location_id")
-    per_region_order = placed.groupBy("market", "region", "order_id").agg(
-        F.sum("lines").alias("lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
-    )
-    return per_region_order.groupBy("market", "region").agg(
+    return per_order.groupBy("market", "region").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.sum("sales").cast("double").alias("sales"),
-        F.sum("profit").cast("double").alias("profit"),
+        money_total("sales").alias("sales"),
+        money_total("profit").alias("profit"),
     )
 
 
@@ -123,14 +114,14 @@ def top_products_by_sales(fact: DataFrame, products: DataFrame, k: int = 10) ->
     Ties go to the smaller product id.  The top ``k`` are taken per
     partition and merged, so no global sort of all products is needed.
     """
-    totals = fact.groupBy("product_id").agg(F.sum(_money("sales")).alias("total"))
+    totals = fact.groupBy("product_id").agg(money_sum("sales").alias("total"))
     top = totals.orderBy(F.col("total").desc(), F.col("product_id").asc()).limit(k)
     named = top.join(products.select("product_id", "product_name"), "product_id", "left")
     # Ranks only the k rows kept, so one partition suffices.
     rank = F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("product_id").asc()))
     return named.select(
         rank.cast("int").alias("rank"), "product_id", "product_name",
-        F.col("total").cast("double").alias("sales"),
+        F.col("total").alias("sales"),
     )
 
 
@@ -142,8 +133,7 @@ def customer_lifetime_totals(clean: DataFrame) -> DataFrame:
     per_order = clean.groupBy("customer_id", "order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("quantity"),
-        F.sum(_money("sales")).alias("sales"),
-        F.sum(_money("profit")).alias("profit"),
+        *money_parts("sales"), *money_parts("profit"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
@@ -151,8 +141,8 @@ def customer_lifetime_totals(clean: DataFrame) -> DataFrame:
         F.count("order_id").cast("bigint").alias("orders"),
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("sales").cast("double").alias("sales"),
-        F.sum("profit").cast("double").alias("profit"),
+        money_total("sales").alias("sales"),
+        money_total("profit").alias("profit"),
         F.min("first_order").alias("first_order"),
         F.max("last_order").alias("last_order"),
     )
@@ -291,12 +281,46 @@ def heavy_customers(clean: DataFrame, report_share: float = 0.0075) -> DataFrame
     a scalar subquery, not a join.
     """
     counts = clean.groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    total = clean.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("est_lines")).scalar()
     return counts.where(F.col("est_lines") >= total * F.lit(report_share)).select(
         "customer_id", F.col("est_lines").cast("bigint")
     )
 
 
+def sales_by_segment_year(clean: DataFrame) -> DataFrame:
+    """Sales, profit and distinct customers per (year, segment) of dated lines.
+
+    The segment is the line's own, so a customer who changed it counts in both.
+    """
+    per_customer = clean.where(F.col("order_date").isNotNull()).groupBy(
+        F.year("order_date").alias("year"), "segment", "customer_id").agg(*money_parts("sales"), *money_parts("profit"))
+    return per_customer.groupBy("year", "segment").agg(
+        money_total("sales").alias("sales"),
+        money_total("profit").alias("profit"),
+        F.count("customer_id").alias("customers"),
+    )
+
+
+def late_messages(messages: DataFrame, block: int = 100_000) -> DataFrame:
+    """Messages stamped earlier than the latest stamp at lower offsets of their topic partition.
+
+    The running maximum is taken in blocks of offsets: within each block, and
+    over the blocks' own maximums, so a partition's messages never meet in one
+    task.
+    """
+    source = ["topic", "msg_partition"]
+    rows = messages.select(*source, "msg_offset", "msg_ts", F.floor(F.col("msg_offset") / block).alias("block"))
+    earlier_blocks = Window.partitionBy(*source).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*source, "block").agg(F.max("msg_ts").alias("latest")).select(
+        *source, "block", F.max("latest").over(earlier_blocks).alias("before_block"))
+    earlier = Window.partitionBy(*source, "block").orderBy("msg_offset").rangeBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest("before_block", F.max("msg_ts").over(earlier))
+    return rows.join(blocks, [*source, "block"]).select(
+        *source, "msg_offset", "msg_ts", latest.alias("latest_before"),
+    ).where("msg_ts < latest_before").withColumn(
+        "late_us", F.unix_micros("latest_before") - F.unix_micros("msg_ts"))
+
+
 # ---------------------------------------------------------------------------
 # SQL
 
@@ -440,3 +464,15 @@ def _decoded_cte() -> str:
 
 
 CLEANING_ADJUSTMENTS_REPORT_SQL = _decoded_cte() + " UNION ALL ".join(_adjust_sql_row(m) for m in ADJUSTED_MEASURES)
+
+SALES_BY_SEGMENT_YEAR_SQL = CLEAN_LINES_CTE + (
+    "SELECT CAST(year(order_date) AS INTEGER) AS year, segment, "
+    "CAST(sum(CAST(sales AS DECIMAL(30,4))) AS DOUBLE) AS sales, CAST(sum(CAST(profit AS DECIMAL(30,4))) AS DOUBLE) AS profit, "
+    "count(DISTINCT customer_id) AS customers FROM clean WHERE order_date IS NOT NULL GROUP BY ALL"
+)
+
+LATE_MESSAGE_REPORT_SQL = (
+    "WITH seen AS (SELECT topic, msg_partition, msg_offset, msg_ts, max(msg_ts) OVER (PARTITION BY topic, msg_partition "
+    "ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM sales_messages)\n"
+    "SELECT *, epoch_us(latest_before) - epoch_us(msg_ts) AS late_us FROM seen WHERE msg_ts < latest_before"
+)

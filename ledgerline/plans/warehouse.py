@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import day_number
-from ledgerline.functions.keys import stable_id, stable_id_sql
+from ledgerline.functions.keys import distinct_ids, stable_id, stable_id_sql
+from ledgerline.functions.money import money_sum
 from ledgerline.functions.numbers import parse_integer
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans.cleaning import CLEAN_LINES_CTE
@@ -23,8 +24,6 @@ ROLE_CODE = {"Order": 1, "Ship": 2}
 LATEST_ORDER = ["order_date", "row_id"]
 LOCATION_COLUMNS = ["city", "state", "country", "postal_code", "market", "region"]
 FACT_MEASURES = ["quantity", "discount", "profit", "shipping_cost", "sales"]
-# Money is summed exactly at this scale, then returned as double.
-MONEY = "decimal(30,4)"
 
 
 def date_id(date: Column, role: str) -> Column:
@@ -47,11 +46,6 @@ def location_id(city: Column, state: Column, country: Column, postal: Column,
     return stable_id(city, state, country, postal, market, region)
 
 
-def money_sum(c: str) -> Column:
-    """Exact sum of values rounded to four decimals, as double."""
-    return F.sum(F.col(c).cast(MONEY)).cast("double")
-
-
 def dim_date(clean: DataFrame) -> DataFrame:
     """One row per observed (date, role); a null date forms a row per role."""
     roles = clean.select(
@@ -139,10 +133,10 @@ def sales_summary(fact: DataFrame, products: DataFrame, customers: DataFrame,
     with_dims = dated.join(products.select("product_id", "category"), "product_id").join(
         customers.select("customer_id", "segment"), "customer_id"
     )
-    return with_dims.select(
-        stable_id(F.col("date_id"), F.col("customer_id"), F.col("product_id")).alias("id"),
-        "date_id", "customer_id", "product_id", "category", "segment", "quantity", "sales", "profit",
-    )
+    grain = ["date_id", "customer_id", "product_id"]
+    mart = with_dims.select(
+        stable_id(*map(F.col, grain)).alias("id"), *grain, "category", "segment", "quantity", "sales", "profit")
+    return distinct_ids(mart, "id", grain)
 
 
 @dataclass

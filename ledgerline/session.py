@@ -30,19 +30,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 200_000,
-               state_on_disk_bytes: int = 64 << 30) -> dict[str, str]:
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes``.
 
-    Shuffle partitions start at about one per ``partition_bytes`` of input,
-    at most ``max_partitions`` (adaptive execution then coalesces small ones
-    and splits skewed ones),
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (adaptive execution then coalesces small ones and splits skewed ones),
     scans read ``partition_bytes`` splits, and broadcasts stay limited to
-    sides Spark has measured below the threshold.  From
-    ``state_on_disk_bytes`` of input on, streaming state is kept in RocksDB.
+    sides Spark has measured below the threshold.  Streaming state is kept in
+    RocksDB at every size, since a stream that starts small can outgrow memory.
     """
-    partitions = max(8, min(max_partitions, input_bytes // partition_bytes + 1))
-    conf = {
+    partitions = max(8, input_bytes // partition_bytes + 1)
+    return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -50,19 +48,14 @@ def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partition
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    if input_bytes >= state_on_disk_bytes:
-        # Streaming state that may outgrow executor memory (running totals,
-        # dedupe hashes) lives in RocksDB, checkpointed as changelogs.
-        conf["spark.sql.streaming.stateStore.providerClass"] = (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        )
-        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-    return conf
 
 
 def object_store_conf(endpoint: str, access_key: str | None = None, secret_key: str | None = None,
-                      path_style: bool = True) -> dict[str, str]:
+                      path_style: bool = True, ssl: bool = True) -> dict[str, str]:
     """Session settings for an S3-compatible object store reached through ``s3a://`` paths.
 
     Credentials are the caller's; pass none to use the cluster's provider chain.
@@ -70,6 +63,7 @@ def object_store_conf(endpoint: str, access_key: str | None = None, secret_key:
     conf = {
         "spark.hadoop.fs.s3a.endpoint": endpoint,
         "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
     }
     if access_key and secret_key:
         conf["spark.hadoop.fs.s3a.access.key"] = access_key

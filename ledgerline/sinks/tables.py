@@ -1,8 +1,7 @@
 """Database tables: the Spark catalog by default, JDBC when a URL is given.
 
-Names are lower-case ``database.table``.  ``replace_table`` swaps a table's
-rows and may drop its definition; ``refresh_table`` keeps the definition and
-swaps the rows atomically.
+Names are lower-case ``database.table``.  Rows are swapped by pointing a table
+at a new folder, so no reader meets a missing table or deleted files.
 """
 
 from __future__ import annotations
@@ -23,11 +22,22 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 def replace_table(df: DataFrame, name: str, jdbc_url: str | None = None,
                   properties: dict | None = None) -> None:
-    """Replace table ``name`` with the rows of ``df``."""
+    """Replace table ``name`` with the rows of ``df``, creating it when absent.
+
+    A catalog table with the same columns is refreshed in one step and keeps
+    its definition; one with other columns is declared anew.  Either way the
+    former files stay for results that still read them.
+    """
     if jdbc_url:
         df.write.jdbc(jdbc_url, name, mode="overwrite", properties=properties or {})
-    else:
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        return
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in df.schema]:
+            refresh_table(df, name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    df.write.format("parquet").option("path", _new_location(spark, name)).saveAsTable(name)
 
 
 def append_table(df: DataFrame, name: str, jdbc_url: str | None = None,
@@ -39,17 +49,25 @@ def append_table(df: DataFrame, name: str, jdbc_url: str | None = None,
         df.write.mode("append").format("parquet").saveAsTable(name)
 
 
-def read_table(spark: SparkSession, name: str, jdbc_url: str | None = None,
-               properties: dict | None = None) -> DataFrame:
-    """Read a table by its qualified name."""
+def read_table(spark: SparkSession, name: str, jdbc_url: str | None = None, properties: dict | None = None,
+               ranges: tuple[str, int, int, int] | None = None) -> DataFrame:
+    """Read a table by its qualified name.
+
+    ``ranges`` splits a JDBC read: a numeric column, its lowest and highest
+    value, and the number of ranges, each read by a task of its own.  Values
+    outside the bounds fall into the first and last range, so no row is lost.
+    """
+    if jdbc_url and ranges:
+        column, low, high, count = ranges
+        return spark.read.jdbc(jdbc_url, name, column=column, lowerBound=low, upperBound=high, numPartitions=count,
+                               properties=properties or {})
     if jdbc_url:
         return spark.read.jdbc(jdbc_url, name, properties=properties or {})
     return spark.table(name)
 
 
-def _table_info(spark: SparkSession, name: str) -> dict[str, str]:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    return {r.col_name: r.data_type for r in rows}
+def _new_location(spark: SparkSession, name: str) -> str:
+    return f"{work_root(spark)}/ledgerline/tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def declare_table(spark: SparkSession, name: str, columns: list[tuple[str, str]],
@@ -61,8 +79,7 @@ def declare_table(spark: SparkSession, name: str, columns: list[tuple[str, str]]
     """
     cols = ", ".join(f"`{c}` {t}" for c, t in columns)
     extra = f" COMMENT '{comment}'" if comment else ""
-    location = f"{work_root(spark)}/ledgerline/tables/{name}-{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'{extra}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{_new_location(spark, name)}'{extra}")
 
 
 def refresh_jdbc_table(df: DataFrame, url: str, name: str, properties: dict | None = None) -> None:
@@ -83,46 +100,21 @@ def refresh_table(df: DataFrame, name: str) -> None:
 
     The new rows are first inserted into a twin declared like the target at
     a new location: the insert enforces the declared types and widths, and a
-    failure leaves the target untouched.  Only then are the tables swapped by
-    two renames, metadata operations that move no data; readers see the old
-    rows or the new ones, never a mix.  The previous rows stay in their own
-    folder.
+    failure leaves the target untouched.  Then the table is pointed at that
+    location in one step, so readers see the old rows or the new ones.  The
+    previous rows stay in their folder for results that still read them.
     """
     spark = df.sparkSession
-    recover_refresh(spark, name)
-    info = _table_info(spark, name)
-    tag = uuid.uuid4().hex[:12]
-    new_location = f"{work_root(spark)}/ledgerline/tables/{name}-{tag}"
-    twin, previous = f"{name}__next_{tag}", f"{name}__prev_{tag}"
-    spark.sql(f"CREATE TABLE {twin} LIKE {name} LOCATION '{new_location}'")
+    location = _new_location(spark, name)
+    twin = f"{name}__next_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {twin} LIKE {name} LOCATION '{location}'")
     try:
         df.select(*spark.table(name).columns).write.insertInto(twin, overwrite=True)
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {twin}")
-        raise
-    spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
-    spark.sql(f"ALTER TABLE {twin} RENAME TO {name}")
-    if info.get("Type", "").upper() == "EXTERNAL":
-        # Dropping an external table removes only its catalog entry.
-        spark.sql(f"DROP TABLE {previous}")
-
-
-def recover_refresh(spark: SparkSession, name: str) -> None:
-    """Finish a refresh that stopped between its two renames.
-
-    Then ``name`` is missing while ``{name}__prev_<tag>`` (the old rows) and
-    ``{name}__next_<tag>`` (the complete new rows) exist; the new rows are
-    put in place.  Twins left by inserts that failed are never renamed.
-    """
-    if spark.catalog.tableExists(name):
-        return
-    database, table = name.split(".", 1)
-    names = {t.name for t in spark.catalog.listTables(database)}
-    for prev in sorted(n for n in names if n.startswith(f"{table}__prev_")):
-        tag = prev[len(f"{table}__prev_"):]
-        if f"{table}__next_{tag}" in names:
-            spark.sql(f"ALTER TABLE {database}.{table}__next_{tag} RENAME TO {name}")
-            return
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    finally:
+        # The twin is external: only its catalog entry goes.
+        spark.sql(f"DROP TABLE {twin}")
+    spark.catalog.refreshTable(name)
 
 
 def text_table_like(spark: SparkSession, df: DataFrame, name: str, width: int = 15,

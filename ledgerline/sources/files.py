@@ -13,13 +13,15 @@ _READ_CSV = {k: v for k, v in CSV_OPTIONS.items() if k != "ignoreLeadingWhiteSpa
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None,
-                  multiline: bool = False) -> DataFrame:
+                  multiline: bool = True) -> DataFrame:
     """A headered CSV file or folder with every field as text.
 
     Fields are taken by position under ``columns`` when given, else under
     the header names.  Quotes doubled inside quoted fields are unescaped and
-    no whitespace is trimmed; empty fields read as null.  ``multiline``
-    allows line breaks inside quoted fields but makes each file one split.
+    no whitespace is trimmed; empty fields read as null.  Quoted fields may
+    hold line breaks, which makes each file one task's work, so a large export
+    should come as many files.  Pass ``multiline=False`` to split the files of
+    an export known to have no line breaks.
     """
     reader = spark.read.options(**_READ_CSV).option("multiLine", str(multiline).lower())
     if columns is None:
@@ -28,7 +30,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
     return reader.schema(schema).option("enforceSchema", "true").csv(path)
 
 
-def read_sales_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_sales_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The headered sales export as 24 snake-case text columns; empty fields are ''."""
     raw = read_csv_text(spark, path, [h for h, _ in SALES_HEADERS], multiline)
     return raw.select(*[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(n) for h, n in SALES_HEADERS])

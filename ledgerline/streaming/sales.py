@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.json import json_kind
+from ledgerline.functions.money import money_sum
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans.cleaning import clean_messages, message_text, quarantine_rows
 from ledgerline.plans.warehouse import fact_sales
@@ -81,11 +82,11 @@ def start_hourly_sales(stream: DataFrame, target: str, checkpoint: str, bounded:
     hourly = clean.groupBy(F.window("msg_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum(F.col("sales").cast("decimal(30,4)")).alias("sales"),
+        money_sum("sales").alias("sales"),
     )
     out = hourly.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "messages", "quantity", F.col("sales").cast("double").alias("sales"),
+        "messages", "quantity", "sales",
     )
     writer = (
         out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -114,8 +115,8 @@ def start_sales_summary(stream: DataFrame, target: str, checkpoint: str, bounded
     totals = clean.groupBy(*SUMMARY_KEYS).agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum(F.col("sales").cast("decimal(30,4)")).cast("double").alias("sales"),
-        F.sum(F.col("profit").cast("decimal(30,4)")).cast("double").alias("profit"),
+        money_sum("sales").alias("sales"),
+        money_sum("profit").alias("profit"),
     )
     writer = (
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -140,20 +141,14 @@ def start_quarantine_stream(stream: DataFrame, zone: str, quarantine: str, check
                             bounded: bool = False) -> StreamingQuery:
     """Clean decodable messages into the zone and quarantine the rest.
 
-    Each micro-batch is split once; both outputs go to folders named by the
+    The batch is read for each output rather than kept; both go to folders named by the
     batch id, so a batch that runs again replaces its own files.
     """
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_reason", json_kind(message_text(F.col("msg_value")))).persist()
-        try:
-            good = tagged.where(F.col("_reason").isNull()).drop("_reason")
-            clean_messages(good).write.mode("overwrite").json(f"{zone}/batch={batch_id}")
-            quarantine_rows(tagged.where(F.col("_reason").isNotNull()).drop("_reason")).write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine}/batch={batch_id}")
-        finally:
-            tagged.unpersist()
+        good = batch.where(json_kind(message_text(F.col("msg_value"))).isNull())
+        clean_messages(good).write.mode("overwrite").json(f"{zone}/batch={batch_id}")
+        quarantine_rows(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
     return _trigger(writer, bounded).start()

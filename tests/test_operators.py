@@ -64,9 +64,9 @@ def test_key_violations_and_orphans(spark):
 def test_scale_settings_grow_with_the_input():
     small, large = scale_conf(1 << 30), scale_conf(100 << 40)
     assert int(small["spark.sql.shuffle.partitions"]) == 8
-    assert int(large["spark.sql.shuffle.partitions"]) == 200_000  # capped at max_partitions
-    assert "spark.sql.streaming.stateStore.providerClass" not in small
-    assert large["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20) + 1
+    for conf in (small, large):
+        assert conf["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
 
 
 def test_command_line_runs_a_job_into_parquet(spark):

@@ -15,6 +15,8 @@ CASES = [
     (jobs.top_products_by_sales, reports.TOP_PRODUCTS_BY_SALES_SQL),
     (jobs.customer_lifetime_totals, reports.CUSTOMER_LIFETIME_TOTALS_SQL),
     (jobs.ship_delay_by_mode, reports.SHIP_DELAY_BY_MODE_SQL),
+    (jobs.sales_by_segment_year, reports.SALES_BY_SEGMENT_YEAR_SQL),
+    (jobs.late_message_report, reports.LATE_MESSAGE_REPORT_SQL),
     (jobs.attribute_conflicts_report, reports.ATTRIBUTE_CONFLICTS_REPORT_SQL),
     (jobs.sales_line_quality_report, reports.SALES_LINE_QUALITY_REPORT_SQL),
     (jobs.cleaning_adjustments_report, reports.CLEANING_ADJUSTMENTS_REPORT_SQL),

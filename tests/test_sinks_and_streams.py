@@ -14,7 +14,7 @@ from ledgerline.jobs.streams import quarantine_zone, run_clean_stream, sales_str
 from ledgerline.schemas import MESSAGE_SCHEMA, SALES_HEADERS
 from ledgerline.session import fresh_name
 from ledgerline.sinks.files import write_csv
-from ledgerline.sinks.tables import declare_table, ensure_database, recover_refresh, refresh_table
+from ledgerline.sinks.tables import declare_table, ensure_database, refresh_table, replace_table
 from ledgerline.sources.files import read_csv_text, read_sales_export
 from ledgerline.sources.messages import message_files
 from ledgerline.streaming.sales import (
@@ -126,19 +126,19 @@ def test_snapshot_keeps_line_breaks_inside_values(spark):
     assert back == {"1": "a\nb", "2": "c\r\nd", "3": "plain"}
 
 
-def test_refresh_finishes_a_swap_that_stopped_between_renames(spark):
+def test_earlier_results_stay_readable_after_refresh_and_replace(spark):
     ensure_database(spark, "refresh_test")
     table = f"refresh_test.{fresh_name('t')}"
-    declare_table(spark, table, [("k", "BIGINT")])
-    refresh_table(spark.createDataFrame([(1,)], "k bigint"), table)
-    # Leave the state a stop between the two renames would leave.
-    spark.sql(f"CREATE TABLE {table}__next_abc LIKE {table}")
-    spark.createDataFrame([(2,)], "k bigint").write.insertInto(f"{table}__next_abc")
-    spark.sql(f"ALTER TABLE {table} RENAME TO {table}__prev_abc")
-    recover_refresh(spark, table)
-    assert [r.k for r in spark.table(table).collect()] == [2]
-    refresh_table(spark.createDataFrame([(3,)], "k bigint"), table)
-    assert [r.k for r in spark.table(table).collect()] == [3]
+    declare_table(spark, table, [("k", "VARCHAR(3)")])
+    for change in (refresh_table, replace_table):
+        change(spark.createDataFrame([("a",)], "k string"), table)
+        before = spark.table(table)
+        change(spark.createDataFrame([("b",)], "k string"), table)
+        assert [r.k for r in before.collect()] == ["a"]
+        assert [r.k for r in spark.table(table).collect()] == ["b"]
+    with pytest.raises(Exception):
+        refresh_table(spark.createDataFrame([("too long",)], "k string"), table)
+    assert [r.k for r in spark.table(table).collect()] == ["b"]
 
 
 def test_parquet_zone_holds_the_same_rows_as_the_json_zone(spark):
