@@ -11,13 +11,14 @@ there are no more than the tokenizer has entries.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.word_encoder import WordEncoder
+from ledgerline.llm.word_encoder import WordEncoder, bounded_groups
 from ledgerline.session import cut_lineage
 
 BACKOFF = 0.4
@@ -40,8 +41,9 @@ def token_pairs(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition.value)
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text").to_pylist()):
-                ids = np.frombuffer(encoder.encode(text), "<u4").astype(np.int64)
+            encoded = chain.from_iterable(map(encoder.encode_all, bounded_groups(batch.column("text").to_pylist())))
+            for doc_id, data in zip(batch.column("doc_id"), encoded):
+                ids = np.frombuffer(data, "<u4").astype(np.int64)
                 pairs, n = np.unique(np.r_[START, ids[:-1]] << 32 | ids, return_counts=True) if len(ids) else ([None], [0])
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(doc_id, len(pairs)), pa.array(pairs, pa.int64()), pa.array(n, pa.int32())],
@@ -59,8 +61,8 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = WordEncoder(definition.value)
         totals = np.zeros(0, np.int64)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                own = np.bincount(np.frombuffer(encoder.encode(text), "<u4"), minlength=len(totals))
+            for data in chain.from_iterable(map(encoder.encode_all, bounded_groups(batch.column("text").to_pylist()))):
+                own = np.bincount(np.frombuffer(data, "<u4"), minlength=len(totals))
                 own[: len(totals)] += totals
                 totals = own
         seen = np.flatnonzero(totals)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.components import components
+from ledgerline.llm.word_encoder import bounded_groups
 from ledgerline.llm.words import mix, stable_hashes, windows, words_of
 from ledgerline.session import cut_lineage
 
@@ -71,23 +72,10 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _groups(texts: list[str | None], most_chars: int = 2_000_000) -> Iterator[list[str | None]]:
-    """Consecutive texts, few enough at a time for bounded arrays; a longer text comes alone."""
-    group, size = [], 0
-    for text in texts:
-        if group and size + len(text or "") > most_chars:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text or "")
-    if group:
-        yield group
-
-
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
-        for texts in _groups(batch.column("text").to_pylist()):
+        for texts in bounded_groups(batch.column("text").to_pylist()):
             sets = [shingles(t) for t in texts]
             bands = band_keys(sketches(sets))
             ids = batch.column("doc_id").slice(done, len(texts))

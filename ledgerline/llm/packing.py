@@ -14,6 +14,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.grouping_genetic import Packing, cost, evolve
-from ledgerline.llm.word_encoder import WordEncoder
+from ledgerline.llm.word_encoder import WordEncoder, bounded_groups
 from ledgerline.session import cut_lineage
 
 CAPACITY = 4096
@@ -49,8 +50,9 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> Da
         encoder = WordEncoder(definition.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoder.encode(text) + end
+            encoded = chain.from_iterable(map(encoder.encode_all, bounded_groups(batch.column("text").to_pylist())))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

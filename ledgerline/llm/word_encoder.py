@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -10,22 +13,63 @@ class WordEncoder:
     """Token ids of texts, remembering those of each word.
 
     Works for tokenizers that drop white space and never join words across
-    it.  At most ``most_words`` words are remembered at a time.
+    it.  New words are encoded many at a time, parted by the tokenizer's
+    last special token.  At most ``most_words`` words are remembered.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000) -> None:
+    def __init__(self, definition: str, most_words: int = 500_000) -> None:
+        # Each task has one core; threads of the tokenizer would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.part_id = max(special)
+        self.part = special[self.part_id]
+        self.special = [t.encode() for t in special.values()]
         self.known: dict[bytes, bytes] = {}
         self.most_words = most_words
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = (text or "").encode().split()
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text; texts given together cost less."""
+        split = [(text or "").encode().split() for text in texts]
         if len(self.known) > self.most_words:
             self.known.clear()
-        new = list(set(words).difference(self.known))
-        encodings = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encodings))
-        return b"".join(map(self.known.__getitem__, words))
+        self._learn(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: set[bytes], together: int = 50) -> None:
+        # A word that holds a special token's text would be parted itself.
+        odd = [w for w in words if b"<" in w and any(s in w for s in self.special)]
+        for word in odd:
+            self.known[word] = self._ids(word.decode()).tobytes()
+        plain = list(words.difference(odd))
+        groups = [plain[at : at + together] for at in range(0, len(plain), together)]
+        joined = [self.part.join(w.decode() for w in some) for some in groups]
+        for some, encoding in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(encoding.ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.part_id), len(ids)) * 4
+            data, start = ids.tobytes(), 0
+            for word, end in zip(some, ends.tolist()):
+                self.known[word] = data[start:end]
+                start = end + 4
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
+def bounded_groups(texts: list[str | None], most_chars: int = 2_000_000) -> Iterator[list[str | None]]:
+    """Consecutive texts, few enough at a time for bounded memory; a longer text comes alone."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text or "") > most_chars:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text or "")
+    if group:
+        yield group
