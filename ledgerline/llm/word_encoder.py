@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
 
 
+# A stop or comma between a letter and white space.
+_STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
+
+
 class WordEncoder:
     """Token ids of texts, remembering those of each word.
 
@@ -17,7 +23,7 @@ class WordEncoder:
     last special token.  At most ``most_words`` words are remembered.
     """
 
-    def __init__(self, definition: str, most_words: int = 500_000) -> None:
+    def __init__(self, definition: str, most_words: int = 800_000) -> None:
         # Each task has one core; threads of the tokenizer would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
@@ -29,6 +35,7 @@ class WordEncoder:
         self.special = [t.encode() for t in special.values()]
         self.known: dict[bytes, bytes] = {}
         self.most_words = most_words
+        self.folds = self._ids("Day. NO,").tolist() == self._ids("day . no ,").tolist()
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -36,12 +43,21 @@ class WordEncoder:
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; texts given together cost less."""
-        split = [(text or "").encode().split() for text in texts]
+        split = [self._words(text or "") for text in texts]
         if len(self.known) > self.most_words:
             self.known.clear()
-        self._learn(set().union(*split).difference(self.known))
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _words(self, text: str) -> list[bytes]:
+        data = text.encode()
+        if self.folds:
+            # Fewer different words are left when capitals and final stops are apart.
+            folded = data.lower()
+            if not any(s in folded for s in self.special):
+                data = _STOP.sub(rb" \1", folded)
+        return data.split()
+
     def _learn(self, words: set[bytes], together: int = 50) -> None:
         # A word that holds a special token's text would be parted itself.
         odd = [w for w in words if b"<" in w and any(s in w for s in self.special)]
