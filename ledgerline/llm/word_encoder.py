@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, filterfalse
 
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 # A stop or comma between a letter and white space.
 _STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
+_LETTERS = re.compile(rb"[a-z]+").fullmatch
 
 
 class WordEncoder:
@@ -23,7 +25,7 @@ class WordEncoder:
     last special token.  At most ``most_words`` words are remembered.
     """
 
-    def __init__(self, definition: str, most_words: int = 800_000) -> None:
+    def __init__(self, definition: str, most_words: int = 500_000) -> None:
         # Each task has one core; threads of the tokenizer would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
@@ -35,7 +37,8 @@ class WordEncoder:
         self.special = [t.encode() for t in special.values()]
         self.known: dict[bytes, bytes] = {}
         self.most_words = most_words
-        self.folds = self._ids("Day. NO,").tolist() == self._ids("day . no ,").tolist()
+        units = [t.id for w in ("day", ".", "no", ",") for t in self.tokenizer.model.tokenize(w)]
+        self.folds = self._ids("Day. NO,").tolist() == self._ids("day . no ,").tolist() == units
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -63,7 +66,14 @@ class WordEncoder:
         odd = [w for w in words if b"<" in w and any(s in w for s in self.special)]
         for word in odd:
             self.known[word] = self._ids(word.decode()).tobytes()
-        plain = list(words.difference(odd))
+        plain = words.difference(odd)
+        if self.folds:
+            # A word of small letters is one unit, which the model takes without further steps.
+            letters = [w for w in plain if _LETTERS(w)]
+            for word in letters:
+                self.known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(word.decode())]).tobytes()
+            plain = plain.difference(letters)
+        plain = list(plain)
         groups = [plain[at : at + together] for at in range(0, len(plain), together)]
         joined = [self.part.join(w.decode() for w in some) for some in groups]
         for some, encoding in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
