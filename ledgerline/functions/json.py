@@ -32,8 +32,9 @@ def parse_object(text: Column, fields: list[str]) -> Column:
         text = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in [*fields, _END]]))
     parsed = F.from_json(_wrapped(text), schema, _STRICT)
-    whole = (F.size(parsed) == 2) & F.get(parsed, 1)[_END].isNotNull()
-    return F.when(whole, F.get(parsed, 0))
+    # Inside a one-element array the parsed value is used three times but computed once.
+    only = F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & F.get(p, 1)[_END].isNotNull(), F.get(p, 0)))
+    return F.get(only, 0)
 
 
 def is_json(text: Column) -> Column:

@@ -55,8 +55,9 @@ def test_refresh_keeps_old_rows_when_a_value_is_too_wide(spark):
     assert [tuple(r) for r in spark.table(table).collect()] == [(1, "old")]
     refresh_table(spark.createDataFrame([(3, "new")], "k bigint, v string"), table)
     assert [tuple(r) for r in spark.table(table).collect()] == [(3, "new")]
-    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE {table}").collect()}
-    assert described["v"] == "varchar(5)"
+    # The declared width is still in force.
+    with pytest.raises(Exception, match="length limitation: 5"):
+        spark.createDataFrame([(4, "much too wide")], "k bigint, v string").write.insertInto(table)
 
 
 def _write_messages(spark, folder, offsets):
