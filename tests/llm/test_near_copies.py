@@ -133,3 +133,39 @@ def test_passages_are_cut_from_all_but_the_first(spark):
     assert {i: r.text for i, r in left.items()} == {i: t for i, t in rows.items() if i not in (2, 5)} | {
         2: f"{own[2]}\n {own[3]}"}
     assert left[2].n_chars == len(left[2].text) and left[1].n_chars == 5
+
+
+def cut_words(texts, least):
+    """By brute force: for each text, which words stand in a window that occurred before."""
+    seen, cut = {}, {}
+    for i, text in sorted(texts.items()):
+        words = text.lower().split()
+        cut[i] = [False] * len(words)
+        for at in range(len(words) - least + 1):
+            if seen.setdefault(tuple(words[at : at + least]), (i, at)) != (i, at):
+                cut[i][at : at + least] = [True] * least
+    return cut
+
+
+def test_passages_match_brute_force(spark):
+    rng = random.Random(3)
+    source = prose(rng, 3000)
+    texts = {}
+    for i in range(150):
+        parts = []
+        for _ in range(rng.randrange(1, 6)):
+            at = rng.randrange(2900)
+            parts += source[at : at + rng.randrange(25, 90)] if rng.random() < 0.5 else prose(rng, rng.randrange(40))
+        texts[i] = rng.choice([" ", "\n", "  "]).join(rng.choice([w, w.capitalize()]) for w in parts)
+    texts[150] = "la " * 41
+    texts[151] = "one two three " * 200
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = {i: [w for w, gone in zip(texts[i].split(), cut) if not gone] for i, cut in cut_words(texts, 30).items()}
+    assert {r.doc_id: r.text.split() for r in without_repeats(docs).collect()} == {
+        i: words for i, words in want.items() if words or not texts[i].split()}
+
+
+def test_phrases_that_occur_apart_are_no_passage(spark):
+    names = [f"Anna{i} Berg{i}" for i in range(40)]
+    rows = [(i, f"{name} kam. Die {name} ging.") for i, name in enumerate(names)] + [(99, " ".join(names))]
+    assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
