@@ -32,9 +32,15 @@ SLOTS = 1 << 21
 # The lower bits of a marked hash hold its place, so that of equal ones the first counts.
 _PLACE_BITS = np.uint64(24)
 
-_LETTER, _SPACE = range(2)
+_LETTER, _SPACE, _SIGN, _UNSPACED = range(4)
 _KINDS = np.zeros(0x110000, np.uint8)
 _KINDS[[c for c in range(0x3001) if chr(c).isspace()]] = _SPACE
+# Chinese characters and kana count as a word each.
+for _first, _last in [(0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]:
+    _KINDS[_first : _last + 1] = _SIGN
+# Thai, Lao, Tibetan, Burmese and Khmer: about four letters count as a word.
+for _first, _last in [(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF)]:
+    _KINDS[_first : _last + 1] = _UNSPACED
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -62,6 +68,9 @@ def words_in(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kinds = _KINDS[codes]
     before = np.r_[np.uint8(_SPACE), kinds[:-1]] if len(kinds) else kinds
     starts = kinds != before
+    if kinds.max(initial=0) > _SPACE:
+        pairs = mix(codes + (np.r_[np.uint64(0), codes[:-1]] << np.uint64(32)))
+        starts |= (kinds == _SIGN) | (kinds == _UNSPACED) & (pairs % np.uint64(4) == 0)
     bounds = np.r_[np.flatnonzero(starts), len(codes)]
     start, end = bounds[:-1], bounds[1:]
     held = kinds[start] != _SPACE

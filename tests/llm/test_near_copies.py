@@ -169,3 +169,14 @@ def test_phrases_that_occur_apart_are_no_passage(spark):
     names = [f"Anna{i} Berg{i}" for i in range(40)]
     rows = [(i, f"{name} kam. Die {name} ging.") for i, name in enumerate(names)] + [(99, " ".join(names))]
     assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
+def test_passages_inside_sentences_and_without_spaces(spark):
+    rng = random.Random(4)
+    passage = " ".join(prose(rng, 31))
+    signs = "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(60))
+    thai = "".join(chr(rng.randrange(0x0E01, 0x0E2F)) for _ in range(400))
+    rows = {1: f"so {passage} it", 2: f"İ we {passage} they", 3: signs, 4: f"一{signs}二", 5: thai, 6: f"x\n{thai}\ny"}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    found = {r.doc_id: rows[r.doc_id][r.start : r.end] for r in repeated_passages(docs).collect()}
+    assert found == {2: passage, 4: signs, 6: thai}
