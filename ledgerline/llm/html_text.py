@@ -2,7 +2,8 @@
 
 The standard library's parser streams a page's events.  They become lines, one
 for each block of text, with the tags met in it.  Lines in elements that are
-named as menus, notices, adverts and the like are left out.  The ratio of text
+named as menus, notices, adverts and the like are left out, unless the element
+turns out to wrap the article.  The ratio of text
 to tags is smoothed over neighbouring lines, lines above a threshold cluster
 into content, and the element that holds most of it is the article, whose
 remaining lines are then all kept.
@@ -28,6 +29,11 @@ _CONTAINERS = set("article body div main section table td".split())
 _LEFT_OUT = set(
     "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg "
     "template textarea title".split())
+# Of these, the ones that wrap whole articles on some pages.
+_MAY_WRAP = set("aside dialog footer form header nav".split())
+# With fewer characters outside such an element, a heading there is the site's and not an article's.
+_TOLD = 200
+_IN_HEAD = set("base head link meta noscript script style template title".split())
 _ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 # Words in class names and ids that mark what surrounds an article.
 _NAMED = set(
@@ -43,6 +49,7 @@ class _Line:
     text: str
     tags: int
     inside: tuple[int, ...]  # containers from the outermost in
+    surrounds: tuple[int, ...]  # elements to leave out unless they wrap the article
 
 
 @dataclass
@@ -50,6 +57,7 @@ class _Element:
     tag: str
     left_out: bool
     containers: tuple[int, ...]
+    surrounds: tuple[int, ...] = ()
 
 
 @dataclass
@@ -58,7 +66,10 @@ class _Page(HTMLParser):
 
     lines: list[_Line] = field(default_factory=list)
     names: list[str] = field(default_factory=lambda: ["page"])  # tag of each container
-    headings: list[tuple[int, ...]] = field(default_factory=list)
+    headings: list[tuple[tuple[int, ...], tuple[int, ...]]] = field(default_factory=list)  # containers and surrounds
+    surrounds: list[str] = field(default_factory=list)  # tag of each
+    articles: list[tuple[int, ...]] = field(default_factory=list)  # surrounds of each article or main element
+    subheadings: list[tuple[int, ...]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -69,7 +80,7 @@ class _Page(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append(_Line(text, self.tags, self.open[-1].containers))
+            self.lines.append(_Line(text, self.tags, self.open[-1].containers, self.open[-1].surrounds))
             self.tags = 0
         self.parts = []
 
@@ -77,16 +88,32 @@ class _Page(HTMLParser):
         if tag not in _INLINE:
             self.end_line()
             self._close_paragraph()
+        if tag not in _IN_HEAD:
+            self._close_head()
         self.tags += 1
         if tag in _VOID:
             return
         above = self.open[-1]
-        element = _Element(tag, above.left_out or self._is_left_out(tag, dict(attrs)), above.containers)
+        element = _Element(tag, above.left_out, above.containers, above.surrounds)
+        if tag in ("body", "main"):
+            element.left_out, element.surrounds = False, ()
+        elif self._is_left_out(tag, dict(attrs)):
+            if tag in _LEFT_OUT - _MAY_WRAP or "hidden" in dict(attrs):
+                element.left_out = True
+            else:
+                element.surrounds += (len(self.surrounds),)
+                self.surrounds.append(tag)
+        elif tag == "article":
+            self.articles.append(element.surrounds)
+        if tag == "main":
+            self.articles.append(())
         if tag in _CONTAINERS:
             element.containers += (len(self.names),)
             self.names.append(tag)
         if tag == "h1" and not element.left_out:
-            self.headings.append(element.containers)
+            self.headings.append((element.containers, element.surrounds))
+        if tag == "h2" and not element.left_out:
+            self.subheadings.append(element.surrounds)
         self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -104,9 +131,40 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._close_head()
         if not self.open[-1].left_out:
             self.parts.append(data)
 
+    def _close_head(self) -> None:
+        """The head ends where the page's content starts, closed or not."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
+    def leave_out_surrounds(self) -> None:
+        """Drop the lines that surround the article; an element that wraps the article is none of them."""
+        wraps: set[int] = set()
+        sizes = np.zeros(len(self.surrounds))
+        for line in self.lines:
+            sizes[list(line.surrounds)] += len(line.text)
+        titles = [surrounds for _, surrounds in self.headings]
+        kept = sum(len(line.text) for line in self.lines if not line.surrounds)
+        # The largest first, and of equal ones the outermost.
+        for one in np.argsort(-sizes, kind="stable"):
+            if sizes[one] <= kept:
+                break
+            wrapper = self.surrounds[one] == "form" or any(one in around for around in self.articles)
+            if not wrapper and self.surrounds[one] not in _MAY_WRAP:
+                # Long comments below an article do not wrap it.
+                told = kept >= _TOLD and any(wraps.issuperset(a) for a in self.articles + titles + self.subheadings)
+                wrapper = any(one in around for around in titles) or not told and (
+                    any(one in around for around in self.subheadings) or sizes[one] >= 20 * kept)
+            if wrapper:
+                wraps.add(one)
+                kept = sum(len(line.text) for line in self.lines if wraps.issuperset(line.surrounds))
+        self.lines = [line for line in self.lines if wraps.issuperset(line.surrounds)]
+        self.headings = [heading for heading in self.headings if wraps.issuperset(heading[1])]
+
     def _close_paragraph(self) -> None:
         """A paragraph ends where the next block starts, closed or not."""
         for depth in range(len(self.open) - 1, 0, -1):
@@ -139,6 +197,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
+    page.leave_out_surrounds()
     if not page.lines:
         return ""
     sizes = np.array([len(line.text) for line in page.lines], float)
@@ -160,7 +219,7 @@ def _region(page: _Page, weights: np.ndarray, share: float = 0.8) -> int:
         named = [c for c in around if page.names[c] == tag]
         if named:
             return named[0]
-    titled = [c for c in around if any(c in heading for heading in page.headings)]
+    titled = [c for c in around if any(c in heading for heading, _ in page.headings)]
     if titled and held[titled[-1]] * share <= held[inmost]:
         return titled[-1]
     return inmost

@@ -93,6 +93,20 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<body><div class='content-sidebar-wrap'>", "<div class='sidebar'><h2>More</h2><p>Other news.</p></div></div>"),
+    ("<body class='has-sidebar'><div class='has-sidebar'><p>", "</div><footer>A firm.</footer>"),
+    ("<body><form id='aspnetForm'><nav><a>Menu</a></nav>", "<input><div id='comments'><p>" + "A reader wrote. " * 30 + "</p></div></form>"),
+    ("<head><title>T</title><meta charset='utf-8'><body>", ""), ("<head><title>T</title>", ""),
+    ("<body><aside>", "</aside><p>Short.</p>"), ("<body><header><h1>Site</h1></header><form>", "</form>"),
+])
+def test_main_text_inside_wrappers(before, after):
+    article = "<article><h1>Title</h1><p>The first long paragraph of it.</p><p>The second long paragraph of it.</p></article>"
+    for page in (article, article.replace("article", "div")):
+        if "aside" not in before or page is article:
+            assert main_text(before + page + after) == "Title The first long paragraph of it. The second long paragraph of it."
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet="abeinrst AZ.,'\n\t12é日💥 ", max_size=60))
 def test_pieces_and_word_ids_equal_the_libraries(text):
