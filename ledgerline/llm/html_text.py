@@ -5,8 +5,9 @@ for each block of text, with the tags met in it.  Lines in elements that are
 named as menus, notices, adverts and the like are left out, unless the element
 turns out to wrap the article.  The ratio of text
 to tags is smoothed over neighbouring lines, lines above a threshold cluster
-into content, and the element that holds most of it is the article, whose
-remaining lines are then all kept.
+into content, and the article is the article element that holds most of it, or
+else the smallest element that holds all of it.  The article's remaining lines
+are then all kept.
 """
 
 from __future__ import annotations
@@ -208,21 +209,23 @@ def main_text(html: str | None) -> str:
 
 
 def _region(page: _Page, weights: np.ndarray, share: float = 0.8) -> int:
-    """The innermost container with most of the content, widened to the article element or to the page's title."""
+    """The article element with most of the content, else the innermost container with all of it and the page's title."""
     held = np.zeros(len(page.names))
     for line, weight in zip(page.lines, weights):
         held[list(line.inside)] += weight
-    inmost = max(c for c in range(len(held)) if held[c] >= share * weights.sum())
-    around = next(line.inside for line in page.lines if inmost in line.inside)
-    around = around[: around.index(inmost) + 1]
+
+    def around(least: float) -> tuple[int, ...]:
+        inmost = max(c for c in range(len(held)) if held[c] >= least)
+        inside = next(line.inside for line in page.lines if inmost in line.inside)
+        return inside[: inside.index(inmost) + 1]
+
     for tag in ("article", "main"):
-        named = [c for c in around if page.names[c] == tag]
+        named = [c for c in around(share * weights.sum()) if page.names[c] == tag]
         if named:
             return named[0]
-    titled = [c for c in around if any(c in heading for heading, _ in page.headings)]
-    if titled and held[titled[-1]] * share <= held[inmost]:
-        return titled[-1]
-    return inmost
+    whole = around(weights.sum())
+    titled = [c for c in whole if any(c in heading for heading, _ in page.headings)]
+    return titled[-1] if titled else whole[-1]
 
 
 def extracted(html: Column) -> Column:

@@ -93,6 +93,13 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_main_text_keeps_what_stands_beside_the_largest_part():
+    lead, rest, end = "A lead paragraph of the article.", "A paragraph of its largest part. " * 9, "A closing paragraph of the article."
+    page = (f"<body><header><h1>Site</h1></header><div><h2>Title</h2><p>{lead}</p><div><p>{rest}</p><p>{rest}</p></div>"
+            f"<div><p>{end}</p></div></div><footer>A firm.</footer>")
+    assert main_text(page) == " ".join(f"Title {lead} {rest} {rest} {end}".split())
+
+
 @pytest.mark.parametrize("before, after", [
     ("<body><div class='content-sidebar-wrap'>", "<div class='sidebar'><h2>More</h2><p>Other news.</p></div></div>"),
     ("<body class='has-sidebar'><div class='has-sidebar'><p>", "</div><footer>A firm.</footer>"),
