@@ -232,6 +232,19 @@ def _cell_links(cell: pd.DataFrame) -> pd.DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns kept; rows without an id all stay."""
-    kept = near_duplicates(docs.filter("doc_id is not null")).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    """``docs`` with one document of each near-duplicate group, all columns kept; rows without an id all stay.
+
+    Different texts that share an id are compared as documents of their own.
+    """
+    named = docs.filter("doc_id is not null")
+    text_key = F.xxhash64("text")
+    shared = cut_lineage(named.groupBy(F.col("doc_id").alias("_shared")).agg(
+        F.min(text_key).alias("_first"), F.max(text_key).alias("_last")).filter("_first < _last").drop("_last"), "shared-ids")
+    # One text keeps the id. The others get large ones, so that ordinary ids are kept before them.
+    other = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(1 << 62)
+    own = named.join(shared, named.doc_id == shared._shared, "left").withColumn(
+        "_own", F.when(text_key != F.col("_first"), other).otherwise(F.col("doc_id").cast("long")))
+    kept = near_duplicates(own.select(F.col("_own").alias("doc_id"), "text")).filter("kept").select(
+        F.col("doc_id").alias("_own")).distinct()
+    return own.join(kept, "_own", "left_semi").dropDuplicates(["_own"]).select(*docs.columns).unionByName(
+        docs.filter("doc_id is null"))

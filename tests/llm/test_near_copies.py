@@ -180,3 +180,11 @@ def test_passages_inside_sentences_and_without_spaces(spark):
     docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
     found = {r.doc_id: rows[r.doc_id][r.start : r.end] for r in repeated_passages(docs).collect()}
     assert found == {2: passage, 4: signs, 6: thai}
+
+
+def test_different_texts_that_share_an_id_all_stay(spark):
+    rng = random.Random(6)
+    a, b, c = (" ".join(prose(rng, 40)) for _ in range(3))
+    rows = [(1, a), (2, b), (2, c), (2, c), (3, a), (4, c)]
+    left = distinct_documents(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(r.text for r in left) == sorted([a, b, c])
