@@ -19,6 +19,16 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f', {{"{_END}": "1"}}]'))
 
 
+def quote_numbers(text: Column, fields: list[str]) -> Column:
+    """Put quotes around bare numbers of ``fields``, which the parser would rewrite (12.50 as 12.5).
+
+    Few texts hold any, so a cheap search for a number after a colon comes first.
+    """
+    names = "|".join(re.escape(f).replace(r"\ ", " ") for f in fields)
+    quoted = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    return F.when(text.rlike(r'"\s*:\s*[-0-9NI]'), quoted).otherwise(text)
+
+
 def parse_object(text: Column, fields: list[str]) -> Column:
     """Parse ``text`` as one JSON object and return a struct of its ``fields``; null when it is none.
 
@@ -27,9 +37,7 @@ def parse_object(text: Column, fields: list[str]) -> Column:
     quotes make the text no object.
     """
     if fields:
-        # Bare numbers are quoted first: the parser would rewrite them (12.50 as 12.5).
-        names = "|".join(re.escape(f).replace(r"\ ", " ") for f in fields)
-        text = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+        text = quote_numbers(text, fields)
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in [*fields, _END]]))
     parsed = F.from_json(_wrapped(text), schema, _STRICT)
     # Inside a one-element array the parsed value is used three times but computed once.

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.jobs.warehouse import clean_sales_lines, messages, summary_of
 from ledgerline.plans.warehouse import build_star
 from ledgerline.plans import reports
+from ledgerline.plans.baskets import order_products, products_together
 from ledgerline.plans.cleaning import clean_messages, decode_messages
+from ledgerline.plans.customers import cohort_retention
+from ledgerline.plans.delivery import delivery_differences
 from ledgerline.schemas import SALES_COLUMNS
-from ledgerline.session import read_table
+from ledgerline.session import cut_lineage, read_table
 
 
 def _star(spark: SparkSession, tables_dir: str):
@@ -102,3 +105,18 @@ def sales_by_segment_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages stamped earlier than one at a lower offset of the same topic partition."""
     return reports.late_messages(messages(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-order month that order again in later months."""
+    return cohort_retention(clean_sales_lines(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products with the number of orders that hold both."""
+    return products_together(cut_lineage(order_products(clean_sales_lines(spark, tables_dir)), "baskets"))
+
+
+def reconcile_export_with_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported lines that never arrived intact, and messages that match no exported line."""
+    return delivery_differences(read_table(spark, tables_dir, "order_lines"), decode_messages(messages(spark, tables_dir)))

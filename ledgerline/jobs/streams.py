@@ -22,6 +22,7 @@ from ledgerline.session import fresh_dir, fresh_name, read_parquet_or_empty
 from ledgerline.sinks.tables import declare_table, ensure_database
 from ledgerline.sources.messages import file_stream, message_files, table_files
 from ledgerline.streaming import market as market_streams
+from ledgerline.streaming import raw_zone
 from ledgerline.streaming import sales as sales_streams
 
 
@@ -42,6 +43,18 @@ def stream_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_clean_stream(spark, sales_stream(spark, tables_dir), f"{base}/processed", f"{base}/checkpoint")
 
 
+def run_archive(spark: SparkSession, stream: DataFrame, zone: str, checkpoint: str) -> DataFrame:
+    """Archive ``stream`` until caught up; return the raw zone as committed."""
+    raw_zone.start_archive_stream(stream, zone, checkpoint, bounded=True).awaitTermination()
+    return raw_zone.read_raw_zone(spark, zone)
+
+
+def archive_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every message unchanged in a raw zone and read it back."""
+    base = fresh_dir(spark, "archive_run")
+    return run_archive(spark, sales_stream(spark, tables_dir), f"{base}/raw", f"{base}/checkpoint")
+
+
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream-clean while admitting each distinct message value once."""
     base = fresh_dir(spark, "stream_dedupe")
@@ -118,6 +131,8 @@ def stream_upsert_dim_customer(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------------------
 # DuckDB SQL of the stream results over the raw tables.
 
+ARCHIVE_RAW_MESSAGES_SQL = "SELECT topic, msg_partition, msg_offset, msg_ts, msg_key, msg_value FROM sales_messages"
+
 STREAM_DEDUPE_MESSAGES_SQL = _CLEAN + (
     "SELECT " + ", ".join(SALES_COLUMNS) + " FROM (SELECT *, row_number() OVER "
     "(PARTITION BY msg_value ORDER BY msg_offset) AS rn_value FROM clean) WHERE rn_value = 1"

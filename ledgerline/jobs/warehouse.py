@@ -8,26 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.checks import key_violations, orphan_count, union_all
 from ledgerline.plans.cleaning import clean_messages, decode_messages, quarantine_rows
-from ledgerline.plans.warehouse import Star, build_star, sales_summary
+from ledgerline.plans.customers import customer_history
+from ledgerline.plans.warehouse import Star, build_star, fact_sales, sales_summary
 from ledgerline.session import cut_lineage, read_table
 from ledgerline.sinks.tables import declare_table, ensure_database, refresh_table, replace_table
+from ledgerline.sources.ranges import column_bounds, read_table_by_ranges, replace_clustered_table
 
 WAREHOUSE_DB = "dwh"
 MART_DB = "mart"
 STORE_DB = "store"
 
-# Declared layout of the summary mart.
-MART_COLUMNS = [
-    ("id", "BIGINT"),
-    ("date_id", "BIGINT"),
-    ("customer_id", "VARCHAR(50)"),
-    ("product_id", "VARCHAR(50)"),
-    ("category", "VARCHAR(50)"),
-    ("segment", "VARCHAR(50)"),
-    ("quantity", "BIGINT"),
-    ("sales", "DOUBLE"),
-    ("profit", "DOUBLE"),
-]
 MART_TABLE = f"{MART_DB}.dm_sales_summary"
 
 STAR_KEYS = {
@@ -132,23 +122,50 @@ def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_warehouse(spark, clean_sales_lines(spark, tables_dir)).fact_sales
 
 
-def declare_mart(spark: SparkSession) -> str:
-    ensure_database(spark, MART_DB)
-    declare_table(spark, MART_TABLE, MART_COLUMNS)
-    return MART_TABLE
+def build_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension with history: a row per period in one segment."""
+    ensure_database(spark, WAREHOUSE_DB)
+    replace_table(customer_history(clean_sales_lines(spark, tables_dir)), f"{WAREHOUSE_DB}.dim_customer_history")
+    return spark.table(f"{WAREHOUSE_DB}.dim_customer_history")
+
+
+FACT_READ_RANGES = 8
+
+
+def read_fact_by_ranges(spark: SparkSession, tables_dir: str, ranges: int = FACT_READ_RANGES) -> DataFrame:
+    """Store the sales fact in date order, then read it back in ranges of its date id."""
+    table = f"{WAREHOUSE_DB}.fact_sales_by_date"
+    ensure_database(spark, WAREHOUSE_DB)
+    replace_clustered_table(fact_sales(clean_sales_lines(spark, tables_dir)), table, "date_id")
+    return read_table_by_ranges(spark, table, "date_id", *column_bounds(spark, table, "date_id"), ranges)
+
+
+def declare_mart(spark: SparkSession, table: str = MART_TABLE, text_width: int | None = None) -> str:
+    """Create the summary mart when absent.
+
+    Ids and categories take any length unless ``text_width`` bounds them; a
+    longer value then fails the refresh.
+    """
+    text = f"VARCHAR({text_width})" if text_width else "STRING"
+    ensure_database(spark, table.split(".")[0])
+    declare_table(spark, table, [
+        ("id", "BIGINT"), ("date_id", "BIGINT"), ("customer_id", text), ("product_id", text), ("category", text),
+        ("segment", text), ("quantity", "BIGINT"), ("sales", "DOUBLE"), ("profit", "DOUBLE"),
+    ])
+    return table
 
 
-def refresh_mart(spark: SparkSession, star: Star) -> DataFrame:
+def refresh_mart(spark: SparkSession, star: Star, table: str = MART_TABLE) -> DataFrame:
     """Refresh the declared mart from the stored star, keeping its definition."""
-    declare_mart(spark)
-    refresh_table(star.summary(), MART_TABLE)
-    return spark.table(MART_TABLE)
+    declare_mart(spark, table)
+    refresh_table(star.summary(), table)
+    return spark.table(table)
 
 
-def refresh_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_sales_summary(spark: SparkSession, tables_dir: str, table: str = MART_TABLE) -> DataFrame:
     """Build the star, then refresh the summary mart from the stored tables."""
     star = build_warehouse(spark, clean_sales_lines(spark, tables_dir))
-    return refresh_mart(spark, star)
+    return refresh_mart(spark, star, table)
 
 
 def star_key_violations(star_tables: dict[str, DataFrame], mart: DataFrame | None) -> DataFrame:

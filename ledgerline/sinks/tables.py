@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import work_root
 
@@ -49,18 +50,8 @@ def append_table(df: DataFrame, name: str, jdbc_url: str | None = None,
         df.write.mode("append").format("parquet").saveAsTable(name)
 
 
-def read_table(spark: SparkSession, name: str, jdbc_url: str | None = None, properties: dict | None = None,
-               ranges: tuple[str, int, int, int] | None = None) -> DataFrame:
-    """Read a table by its qualified name.
-
-    ``ranges`` splits a JDBC read: a numeric column, its lowest and highest
-    value, and the number of ranges, each read by a task of its own.  Values
-    outside the bounds fall into the first and last range, so no row is lost.
-    """
-    if jdbc_url and ranges:
-        column, low, high, count = ranges
-        return spark.read.jdbc(jdbc_url, name, column=column, lowerBound=low, upperBound=high, numPartitions=count,
-                               properties=properties or {})
+def read_table(spark: SparkSession, name: str, jdbc_url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Read a table by its qualified name."""
     if jdbc_url:
         return spark.read.jdbc(jdbc_url, name, properties=properties or {})
     return spark.table(name)
@@ -71,15 +62,17 @@ def _new_location(spark: SparkSession, name: str) -> str:
 
 
 def declare_table(spark: SparkSession, name: str, columns: list[tuple[str, str]],
-                  comment: str | None = None) -> None:
+                  comment: str | None = None, partitioned_by: str | None = None) -> None:
     """``CREATE TABLE IF NOT EXISTS`` with typed columns (``VARCHAR(n)`` is enforced on write).
 
     The table gets its own location under the work root, so replacing its
     rows never deletes files of another table.
     """
     cols = ", ".join(f"`{c}` {t}" for c, t in columns)
+    parts = f" PARTITIONED BY (`{partitioned_by}`)" if partitioned_by else ""
     extra = f" COMMENT '{comment}'" if comment else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{_new_location(spark, name)}'{extra}")
+    location = _new_location(spark, name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} LOCATION '{location}'{extra}")
 
 
 def refresh_jdbc_table(df: DataFrame, url: str, name: str, properties: dict | None = None) -> None:
@@ -117,6 +110,25 @@ def refresh_table(df: DataFrame, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def replace_partitions(df: DataFrame, name: str, partition: str) -> None:
+    """Replace those partitions of table ``name`` that ``df`` has rows for; the others are not touched.
+
+    The rows are written to a new folder, then each of their partitions is
+    pointed at its part of it.  ``df`` may read the table itself, and a run
+    that stops before the end leaves each partition with its old or its new
+    rows.  ``partition`` must not be null and should have few values, such as dates.
+    """
+    spark = df.sparkSession
+    location = _new_location(spark, name)
+    columns = spark.table(name).columns
+    df.select(*columns).repartition(partition, F.pmod(F.xxhash64(*columns), F.lit(8))).write.partitionBy(partition).parquet(location)
+    for (value,) in spark.read.parquet(location).select(F.col(partition).cast("string")).distinct().collect():
+        part, folder = f"PARTITION (`{partition}` = '{value}')", f"{location}/{partition}={value}"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def text_table_like(spark: SparkSession, df: DataFrame, name: str, width: int = 15,
                     jdbc_url: str | None = None, properties: dict | None = None) -> None:
     """Create an empty table with one ``VARCHAR(width)`` column per column of ``df``.

@@ -90,7 +90,7 @@ def start_hourly_sales(stream: DataFrame, target: str, checkpoint: str, bounded:
     )
     writer = (
         out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(target))
+        .foreachBatch(batch_writer(target, ["window_start"]))
     )
     return _trigger(writer, bounded).start()
 
@@ -120,7 +120,7 @@ def start_sales_summary(stream: DataFrame, target: str, checkpoint: str, bounded
     )
     writer = (
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(target))
+        .foreachBatch(batch_writer(target, SUMMARY_KEYS))
     )
     return _trigger(writer, bounded).start()
 
