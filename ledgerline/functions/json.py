@@ -26,7 +26,7 @@ def quote_numbers(text: Column, fields: list[str]) -> Column:
     """
     names = "|".join(re.escape(f).replace(r"\ ", " ") for f in fields)
     quoted = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
-    return F.when(text.rlike(r'"\s*:\s*[-0-9NI]'), quoted).otherwise(text)
+    return F.when(text.rlike(r'"[ \t\r\n]*+:[ \t\r\n]*+[-0-9NI]'), quoted).otherwise(text)
 
 
 def parse_object(text: Column, fields: list[str]) -> Column:
