@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import backoff_model, html_text, near_dedup, packing, passage_dedup, pieces, quality, secret_scan, vector_dedup, warc
+from ledgerline.llm import backoff_model, html_text, near_dedup, packing, passage_dedup, pieces, quality, secret_scan, vector_dedup, warc, whitening
 from ledgerline.session import fresh_dir, read_table
 
 
@@ -71,3 +71,8 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     return pieces.encoded(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the eight leading components of all vectors, in standard deviations."""
+    return whitening.whitened(read_table(spark, tables_dir, "embeddings"))
