@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import backoff_model, html_text, near_dedup, packing, passage_dedup, pieces, quality, secret_scan, vector_dedup, warc, whitening
+from ledgerline.llm import backoff_model, html_text, near_dedup, packing, passage_dedup, pieces, quality, secret_scan, toxicity, vector_dedup, warc, whitening
 from ledgerline.session import fresh_dir, read_table
 
 
@@ -76,3 +77,16 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector along the eight leading components of all vectors, in standard deviations."""
     return whitening.whitened(read_table(spark, tables_dir, "embeddings"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from labelled rows that are not held out.
+
+    A fifth of all documents, by the checksum of their id, teaches nothing, so
+    the model can be judged on them.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = toxicity.scored(docs, toxicity.train(docs, read_table(spark, tables_dir, "labels"), ~held_out))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "threshold", "toxic")
