@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import backoff_model, html_text, near_dedup, packing, passage_dedup, pieces, quality, secret_scan, toxicity, vector_dedup, warc, whitening
+from ledgerline.llm import (
+    backoff_model, html_text, near_dedup, packing, passage_dedup, phrase_mining, pieces, quality,
+    secret_scan, toxicity, vector_dedup, warc, whitening,
+)
 from ledgerline.session import fresh_dir, read_table
 
 
@@ -90,3 +93,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.scored(docs, toxicity.train(docs, read_table(spark, tables_dir, "labels"), ~held_out))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "threshold", "toxic")
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language, counted over all documents."""
+    return phrase_mining.collocations(read_table(spark, tables_dir, "documents"))
