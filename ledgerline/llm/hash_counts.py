@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY_BITS = 48
-PART_KEYS = 4_000_000
+PART_KEYS = 2_000_000
 
 _LISTS = "part int, block long, keys binary, counts binary"
 

@@ -30,7 +30,9 @@ LEAST_COUNT = 10
 TOP = 2000
 # A chunk starts at one in so many places.
 CHUNK_WORDS = 16
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 4_000_000
+# Blocks that a task takes at a time.
+TASK_BLOCKS = 4
 
 # Phrases do not reach over these; the byte that stands for them is in no UTF-8 text.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -170,7 +172,9 @@ def phrase_counts(docs: DataFrame, most_words: int = MOST_WORDS, least: int = LE
                         [pa.repeat(batch.column("lang")[row], len(rows)), pa.array([p.decode() for p in phrases]),
                          pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())], ["lang", "phrase", "size", "count"])
 
-    found = blocks.join(marks, "block").mapInArrow(write, "lang string, phrase string, size int, count long")
+    # A stated number of tasks, which Spark does not merge into a few with many large rows each.
+    tasks = -(-blocks.count() // TASK_BLOCKS) or 1
+    found = blocks.repartition(tasks, "block").join(marks, "block").mapInArrow(write, "lang string, phrase string, size int, count long")
     counts = found.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
     return cut_lineage(counts, "phrases"), blocks.groupBy("lang").agg(F.sum("words").alias("n"))
 
