@@ -1,11 +1,13 @@
-"""Stupid-backoff scores of documents under a model of the whole corpus.
-
-A token scores the relative frequency with which it follows the one before it.
-If no second document holds that pair, it scores 0.4 times its own relative
-frequency instead.  The pairs of every document are exploded and dealt by
-hash once, which both counts them over the corpus and gives each document's
-row its counts.  Only the counts of single tokens are broadcast, of which
-there are no more than the tokenizer has entries.
+"""Stupid-backoff scores of documents under the counts of a whole corpus.
+
+A token scores the relative frequency with which the corpus has it after the
+one before it.  Where the corpus does not hold that pair, it scores 0.4 times
+its own relative frequency instead.
+
+Texts are tokenised once.  Their pairs are joined with the corpus's pair counts
+by range (see ``hash_counts``), and each text's scores are summed where its
+tokens are.  Counts of single tokens are broadcast, of which there are no more
+than the tokenizer has entries.
 """
 
 from __future__ import annotations
@@ -15,84 +17,145 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.word_encoder import WordEncoder, bounded_groups
+from ledgerline.llm.hash_counts import KEY_BITS, total_counts
+from ledgerline.llm.word_encoder import bounded_groups, shared_encoder
 from ledgerline.session import cut_lineage
 
 BACKOFF = 0.4
-# A pair that only one document holds is known from the scored document alone.
-LEAST_DOCUMENTS = 2
+BLOCK_TOKENS = 1_000_000
+# Blocks that a task takes at a time.
+TASK_BLOCKS = 4
 
-# Stands before the first token; no tokenizer has this many entries.
-START = (1 << 31) - 1
+_HALF = np.uint64(KEY_BITS // 2)
+_SPREAD = np.uint64(0x9E3779B97F4B)
+_BLOCKS = "scored boolean, known boolean, ids array<long>, ends array<long>, tokens binary"
 
 
-def token_pairs(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, pair, n``: each distinct pair of neighbouring tokens of a document and how often it holds it.
+def _encoded_blocks(definition, scored: bool, known: bool):
+    """Texts as tokens, many to a row; ``known`` ones belong to the corpus, ``scored`` ones want a score.
 
-    ``pair`` has the earlier token in its upper 32 bits.  A text without
-    tokens gives one row with a null pair, so its document is not lost.
+    A last row of each task, with neither flag, has the counts of its single tokens in place of text ends.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+    def block(ids: list, texts: list[bytes]) -> pa.RecordBatch:
+        ends = np.cumsum([len(t) // 4 for t in texts])
+        # Byte plane by byte plane; two bytes hold most tokenizers' ids.
+        planes = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, 4).T
+        planes = planes[: 4 if planes[2:].any() else 2].tobytes()
+        return pa.RecordBatch.from_arrays(
+            [pa.array([scored]), pa.array([known]), pa.array([ids], pa.list_(pa.int64())), pa.array([ends], pa.list_(pa.int64())),
+             pa.array([planes], pa.binary())], ["scored", "known", "ids", "ends", "tokens"])
+
+    def counted(totals: np.ndarray, texts: list[bytes]) -> np.ndarray:
+        own = np.bincount(np.frombuffer(b"".join(texts) if known else b"", "<u4"), minlength=len(totals))
+        own[: len(totals)] += totals
+        return own
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(definition.value)
+        ids, texts, size = [], [], 0
+        singles = np.zeros(0, np.int64)
         for batch in batches:
             encoded = chain.from_iterable(map(encoder.encode_all, bounded_groups(batch.column("text").to_pylist())))
-            for doc_id, data in zip(batch.column("doc_id"), encoded):
-                ids = np.frombuffer(data, "<u4").astype(np.int64)
-                pairs, n = np.unique(np.r_[START, ids[:-1]] << 32 | ids, return_counts=True) if len(ids) else ([None], [0])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(doc_id, len(pairs)), pa.array(pairs, pa.int64()), pa.array(n, pa.int32())],
-                    ["doc_id", "pair", "n"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(explode, "doc_id long, pair long, n int")
-
-
-def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``token, count`` over all documents, of which each batch sends its sums only."""
+            for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), encoded):
+                ids.append(doc_id)
+                texts.append(tokens)
+                size += len(tokens) // 4
+                if size >= BLOCK_TOKENS:
+                    singles = counted(singles, texts)
+                    yield block(ids, texts)
+                    ids, texts, size = [], [], 0
+        if ids:
+            singles = counted(singles, texts)
+            yield block(ids, texts)
+        seen = np.flatnonzero(singles)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([None], pa.bool_()), pa.array([None], pa.bool_()), pa.array([seen], pa.list_(pa.int64())),
+             pa.array([singles[seen]], pa.list_(pa.int64())), pa.array([None], pa.binary())], ["scored", "known", "ids", "ends", "tokens"])
+
+    return encode
+
+
+def _tokens(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's tokens, where its texts end, and the places of tokens that follow another."""
+    planes = np.frombuffer(batch.column("tokens")[row].as_buffer(), np.uint8)
+    ends = np.array(batch.column("ends")[row].as_py(), np.int64)
+    tokens = np.zeros(int(ends[-1]), np.uint64)
+    for place, plane in enumerate(planes.reshape(-1, max(len(tokens), 1))):
+        tokens |= plane.astype(np.uint64) << np.uint64(8 * place)
+    follows = np.ones(len(tokens) + 1, bool)
+    follows[np.r_[0, ends]] = False
+    return tokens, ends, np.flatnonzero(follows[:-1])
+
+
+def _pair_keys(tokens: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """A number for each pair, its own and spread evenly over all keys."""
+    with np.errstate(over="ignore"):
+        return (tokens[follows - 1] << _HALF | tokens[follows]) * _SPREAD & np.uint64((1 << KEY_BITS) - 1)
+
+
+def _pair_totals(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = np.unique(_pair_keys(*_tokens(batch, row)[::2]), return_counts=True)
+    return keys, counts * batch.column("known")[row].as_py()
+
+
+def scored(docs: DataFrame, tokenizer_path: str, corpus: DataFrame | None = None) -> DataFrame:
+    """``doc_id, n_tokens, log_score, mean_log_score`` for each row of ``docs``.
+
+    Counts come from ``corpus``, or from ``docs`` themselves without one.
+    ``log_score`` is the sum of the natural logarithms of the tokens' scores,
+    0 for a text without tokens, whose mean is null.  A text's first token has
+    its relative frequency, and a token that the corpus lacks counts as one.
+    A null text is empty; repeated rows are each scored.
+    """
+    spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
-        totals = np.zeros(0, np.int64)
+        definition = spark.sparkContext.broadcast(file.read())
+
+    def encoded(texts: DataFrame, scored: bool, known: bool) -> DataFrame:
+        rows = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        return rows.mapInArrow(_encoded_blocks(definition, scored, known), _BLOCKS)
+
+    rows = encoded(docs, True, corpus is None)
+    if corpus is not None:
+        rows = rows.unionAll(encoded(corpus, False, True))
+    stored = cut_lineage(rows.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    blocks = stored.filter("known is not null")
+
+    # No more rows than the tokenizer has entries.
+    each = stored.filter("known is null").select(F.explode(F.arrays_zip("ids", "ends")).alias("t"))
+    single = each.groupBy("t.ids").agg(F.sum("t.ends")).collect()
+    table = np.zeros(max((token for token, _ in single), default=0) + 1)
+    for token, count in single:
+        table[token] = count
+    singles = spark.sparkContext.broadcast(table)
+
+    size, count = blocks.agg(F.coalesce(F.sum(F.element_at("ends", -1)), F.lit(0)), F.count("*")).first()
+    pairs = total_counts(blocks.select("block", "known", "ends", "tokens"), _pair_totals, int(size), lambda totals: totals.astype("<i8").tobytes())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = max(singles.value.sum(), 1)
         for batch in batches:
-            for data in chain.from_iterable(map(encoder.encode_all, bounded_groups(batch.column("text").to_pylist()))):
-                own = np.bincount(np.frombuffer(data, "<u4"), minlength=len(totals))
-                own[: len(totals)] += totals
-                totals = own
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["token", "count"])
-
-    return docs.select("text").mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
-
-
-def scored(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, n_tokens, log_score, mean_log_score`` for each document.
+            for row in range(len(batch)):
+                tokens, ends, follows = _tokens(batch, row)
+                known = np.zeros(max(len(singles.value), int(tokens.max(initial=0)) + 1))
+                known[: len(singles.value)] = singles.value
+                alone = np.maximum(known[tokens], 1) / total
+                scores = np.log(alone)
+                if len(follows):
+                    answers = np.frombuffer(b"".join(batch.column("answers")[row].as_py()), "<i8")
+                    both = answers[np.unique(_pair_keys(tokens, follows), return_inverse=True)[1]]
+                    before = np.maximum(known[tokens[follows - 1]], 1)
+                    scores[follows] = np.log(np.where(both > 0, both / before, BACKOFF * alone[follows]))
+                sums = np.diff(np.r_[0, np.cumsum(scores)][np.r_[0, ends]])
+                lengths = np.diff(ends, prepend=0)
+                sums[lengths == 0] = 0
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(batch.column("ids")[row].as_py(), pa.int64()), pa.array(lengths), pa.array(sums),
+                     pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)],
+                    ["doc_id", "n_tokens", "log_score", "mean_log_score"])
 
-    ``log_score`` is the sum of the natural logarithms of its tokens' scores,
-    0 for a text without tokens, whose mean is null.  Rows that repeat an id,
-    or have none, are scored together.
-    """
-    # No more rows than the tokenizer has entries, so they fit a broadcast and one window.
-    single = cut_lineage(token_counts(docs, tokenizer_path), "token-counts")
-    tokens = single.withColumn("total", F.sum("count").over(Window.partitionBy()))
-    contexts = single.select(F.col("token").alias("before"), F.col("count").alias("context"))
-
-    # Every row of a pair is one document's, and learns the pair's counts where it has been dealt.
-    of_pair = Window.partitionBy("pair")
-    pairs = token_pairs(docs, tokenizer_path).withColumns({
-        "both": F.sum("n").over(of_pair), "documents": F.count("*").over(of_pair),
-        "before": F.shiftright("pair", 32), "token": F.col("pair").bitwiseAND((1 << 32) - 1)})
-    joined = pairs.join(F.broadcast(tokens), "token", "left").join(F.broadcast(contexts), "before", "left")
-
-    follows = (F.col("documents") >= LEAST_DOCUMENTS) & (F.col("before") != START)
-    alone = F.log(F.col("count") / F.col("total")) + F.when(F.col("before") != START, F.log(F.lit(BACKOFF))).otherwise(0.0)
-    score = F.when(follows, F.log(F.col("both") / F.col("context"))).otherwise(alone)
-    return joined.groupBy("doc_id").agg(
-        F.sum("n").cast("long").alias("n_tokens"), F.coalesce(F.sum(F.col("n") * score), F.lit(0.0)).alias("log_score"),
-    ).withColumn("mean_log_score", F.when(F.col("n_tokens") > 0, F.col("log_score") / F.col("n_tokens")))
+    wanted = blocks.filter("scored").repartition(-(-count // TASK_BLOCKS) or 1, "block").join(pairs, "block", "left")
+    return wanted.mapInArrow(score, "doc_id long, n_tokens long, log_score double, mean_log_score double")

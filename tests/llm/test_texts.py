@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -155,8 +156,43 @@ def test_encoded_table(spark):
 def test_backoff_scores(spark):
     docs = spark.createDataFrame([(1, "cat dog"), (2, "cat dog cat"), (3, None)], "doc_id long, text string")
     rows = {r.doc_id: r for r in backoff_model.scored(docs, f"{VOCABULARIES}/word_bpe_49k.json").collect()}
-    # Three cats and two dogs; both documents hold "cat dog", only one "dog cat".
+    # Three cats and two dogs; "cat dog" comes twice, "dog cat" once.
     first = np.log(3 / 5) + np.log(2 / 3)
     assert rows[1].log_score == pytest.approx(first)
-    assert rows[2].log_score == pytest.approx(first + np.log(0.4 * 3 / 5))
+    assert rows[2].log_score == pytest.approx(first + np.log(1 / 2))
     assert (rows[3].n_tokens, rows[3].log_score, rows[3].mean_log_score) == (0, 0, None)
+
+
+@pytest.mark.parametrize("own", [True, False])
+@pytest.mark.parametrize("block", [1, 40, 1_000_000])
+def test_backoff_scores_match_a_plain_count(spark, monkeypatch, own, block):
+    monkeypatch.setattr(backoff_model, "BLOCK_TOKENS", block)
+    rng = random.Random(block)
+    texts = [" ".join(rng.choices(["cat", "dog", "sun", "Zebraic", "é", "the", "the"], k=rng.randint(0, 30))) for _ in range(60)]
+    path = f"{VOCABULARIES}/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(path)
+    ids = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    known = ids if own else ids[:20]
+    single, pairs = Counter(), Counter()
+    for tokens in known:
+        single.update(tokens)
+        pairs.update(zip(tokens, tokens[1:]))
+    total = sum(single.values())
+
+    def score(before, token):
+        alone = max(single[token], 1) / total
+        if before is None:
+            return np.log(alone)
+        return np.log(pairs[before, token] / single[before] if pairs[before, token] else 0.4 * alone)
+
+    rows = spark.createDataFrame(list(enumerate(texts)) + [(None, ""), (7, texts[7])], "doc_id long, text string").repartition(3)
+    got = backoff_model.scored(rows, path, None if own else rows.filter("doc_id < 20").dropDuplicates(["doc_id"])).collect()
+    if own:
+        # The repeated row counts too, so only the number of rows and tokens is compared.
+        assert sorted((r.doc_id is None, r.n_tokens) for r in got) == sorted([(False, len(i)) for i in ids + [ids[7]]] + [(True, 0)])
+        rows = rows.filter("doc_id is not null").dropDuplicates(["doc_id"])
+        got = backoff_model.scored(rows, path).collect()
+    for row in got:
+        tokens = ids[row.doc_id] if row.doc_id is not None else []
+        assert row.log_score == pytest.approx(sum(map(score, [None, *tokens], tokens)), abs=1e-9)
+    assert backoff_model.scored(rows.limit(0), path).collect() == []
