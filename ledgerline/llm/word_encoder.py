@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -88,6 +89,12 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process, which keeps the words it knows from task to task."""
+    return WordEncoder(definition)
+
+
 def bounded_groups(texts: list[str | None], most_chars: int = 2_000_000) -> Iterator[list[str | None]]:
     """Consecutive texts, few enough at a time for bounded memory; a longer text comes alone."""
     group, size = [], 0
