@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -26,6 +27,7 @@ SPACE = "▁"
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
+_LETTER, _STOP = "[A-Za-zÀ-ÖØ-öø-ɏ]", "[.,;:!?*%&$#|]"
 
 
 class PieceModel:
@@ -50,6 +52,12 @@ class PieceModel:
         self.byte_ids = {b: i for i, b in self.bytes_of.items()}
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == _UNKNOWN)
         self.unknown_score = min(self.scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        # Pieces have white space only in front, so none reaches into the next word.
+        units = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+        if self.byte_ids and not any(re.search(_LETTER + _STOP, piece) for piece in self.scores):
+            # None reaches from a letter over a stop either, which leaves fewer different units.
+            units = f"{SPACE}*[^{SPACE}]*?{_LETTER}(?={_STOP})|{units}"
+        self.units = re.compile(units)
         self.automaton = ahocorasick.Automaton()
         for i, p in enumerate(model.pieces):
             if p.type == _NORMAL:
@@ -63,8 +71,7 @@ class PieceModel:
         """Ids of a whole text; a null text has none."""
         if not text:
             return np.empty(0, np.int32)
-        # Pieces have white space only in front, so none reaches into the next word.
-        words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", (SPACE if self.prefix else "") + text.replace(" ", SPACE))
+        words = self.units.findall((SPACE if self.prefix else "") + text.replace(" ", SPACE))
         if len(self.known) > self.most_words:
             self.known.clear()
         for word in set(words).difference(self.known):
@@ -127,6 +134,12 @@ class PieceModel:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
 
+@lru_cache(maxsize=1)
+def shared_model(content: bytes) -> PieceModel:
+    """The model of this process, which keeps the words it knows from task to task."""
+    return PieceModel(content)
+
+
 def encoded(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id, n_ids, ids, round_trip`` for each row of ``docs``.
 
@@ -138,7 +151,7 @@ def encoded(docs: DataFrame, model_path: str) -> DataFrame:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(content.value)
+        model = shared_model(content.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
