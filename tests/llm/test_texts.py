@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import backoff_model, quality, secret_scan
 from ledgerline.llm.boosted_trees import fit
-from ledgerline.llm.html_text import main_text
+from ledgerline.llm.html_text import main_text, page_texts
 from ledgerline.llm.pieces import PieceModel, encoded
 from ledgerline.llm.word_encoder import WordEncoder
 
@@ -115,6 +116,34 @@ def test_main_text_inside_wrappers(before, after):
             assert main_text(before + page + after) == "Title The first long paragraph of it. The second long paragraph of it."
 
 
+@pytest.mark.parametrize("part, kept", [
+    ("<h2 id='related-work'>Related work</h2>", "Related work"), ("<h2 id='header-files'>Header files</h2>", "Header files"),
+    ("<p class='share-price'>It fell.</p>", "It fell."), ("<div class='share-price'>It fell.</div>", "It fell."),
+    ("<section id='comments'><h2>Comments</h2><p>They start with a hash sign.</p></section>", "Comments They start with a hash sign."),
+    ("<section id='comments'><h2>Comments</h2><div class='comment'><time>1 May</time><p>Nice!</p></div></section>", ""),
+    ("<div id='comments'><p>Nice!</p></div>", ""), ("<div class='share-buttons'><a>Mail</a></div>", ""), ("<div class='ad'>Buy!</div>", ""),
+    ("<p>Press <button>Save</button> now.</p><button>Share</button>", "Press Save now."),
+])
+def test_main_text_judges_parts_by_more_than_a_word_in_their_name(part, kept):
+    page = f"<article><h1>Title</h1><p>The first paragraph of the article.</p>{part}<p>The last one.</p></article>"
+    assert main_text(page) == " ".join(f"Title The first paragraph of the article. {kept} The last one.".split())
+
+
+@pytest.mark.parametrize("unit", ["<td>x ", "<div>x ", "<b>x <div>", "<p>x </b>"])
+def test_main_text_of_deep_pages(unit):
+    start = time.monotonic()
+    assert main_text("<table>" + unit * 50_000) == " ".join("x" * 50_000)
+    assert time.monotonic() - start < 30
+
+
+def test_page_texts(spark):
+    rows = [(1, "u", "<p>a</p>", "x"), (1, "u", "<p>a</p>", "x"), (2, None, None, None), (3, "v", "", "y")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert sorted(map(tuple, page_texts(pages).collect()), key=str) == [
+        (1, "u", "a", 1), (1, "u", "a", 1), (2, None, "", 0), (3, "v", "", 0)]
+    assert page_texts(pages.limit(0)).collect() == []
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet="abeinrst AZ.,'\n\t12é日💥 ", max_size=60))
 def test_pieces_and_word_ids_equal_the_libraries(text):
