@@ -30,6 +30,7 @@ from ledgerline.session import cut_lineage
 SHARD_BYTES = 64 << 20
 FILE_BYTES = 32 << 20
 LEAST_SHARED = 1000
+MOST_TASKS = 20_000
 DATE = "1970-01-01T00:00:00Z"
 
 MANIFEST = "shard int, file int, temporary string, name string, records long, bytes long, sha256 string"
@@ -81,11 +82,21 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
         _writer(folder, file_bytes, date), MANIFEST)
     manifest = cut_lineage(files, "manifest")
     # Renaming is safe to repeat: a file that has its final name already stays.
-    cut_lineage(manifest.repartition("name").mapInArrow(_committer(folder), MANIFEST), "committed")
+    cut_lineage(_spread(manifest).mapInArrow(_committer(folder), MANIFEST), "committed")
     manifest.coalesce(1).write.parquet(f"{folder}/manifest")
     return manifest
 
 
+def _spread(manifest: DataFrame) -> DataFrame:
+    """The manifest with one file to a task, or several from ``MOST_TASKS`` files on.
+
+    The manifest itself is tiny, so Spark would hand all of it to one task if
+    the number of partitions were left open.
+    """
+    tasks = max(1, min(manifest.count(), MOST_TASKS))
+    return manifest.repartitionById(tasks, F.expr(f"cast(pmod(shard + file, {tasks}) as int)"))
+
+
 def _place(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
 
@@ -185,7 +196,7 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
     full payload also for a revisit, whose ``payload`` is null.  A response
     whose payload does not match its digest is an error.
     """
-    return manifest.repartition("name").mapInArrow(_reader(folder), RECORDS)
+    return _spread(manifest).mapInArrow(_reader(folder), RECORDS)
 
 
 def _reader(folder: str):

@@ -24,6 +24,7 @@ def test_archive_round_trip(spark, tmp_path):
         files.append(sorted((r.name, r.records, r.sha256) for r in manifest.collect()))
         got = [r.asDict() for r in warc.read_archive(manifest, folder).collect()]
     assert files[0] == files[1] and len(files[0]) > 2
+    assert warc.read_archive(manifest, folder).rdd.getNumPartitions() == len(files[0])
     assert sorted((r["page_id"], r["record_type"], r["refers_to"] or 0) for r in got) == [
         (1, "revisit", 9), (2, "response", 0), (3, "response", 0), (4, "response", 0), (5, "revisit", 9), (6, "response", 0),
         (7, "response", 0), (9, "response", 0), (9, "response", 0)]
