@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 KINDS = ["assign", "access", "hex", "random"]
 BASE_KINDS = 3
 
-# Pattern and test of a match, by kind. Greedy matches are dropped whole when too short.
+# Pattern and test of a match, by kind. An assignment of a short value is dropped whole, not searched again.
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _RULES: list[tuple[str, Callable[[Column], Column]]] = [
     (_ASSIGN, lambda hit: F.length(F.regexp_extract(hit, _ASSIGN, 1)) >= 6),
-    ("AKIA[A-Z0-9]+", lambda hit: F.length(hit) >= 20),
-    ("[0-9a-f]+", lambda hit: F.length(hit) >= 24),
+    ("AKIA[A-Z0-9]{16,}", lambda hit: F.lit(True)),
+    ("[0-9a-f]{24,}", lambda hit: F.lit(True)),
 ]
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
@@ -88,12 +88,11 @@ def _matches(text: Column, pattern: str, kind: int, wanted: Callable[[Column], C
     the matches and of the pieces between them.
     """
     def placed(x: Column) -> Column:
-        def span(hit: Column, i: Column) -> Column:
-            start = _sum(F.slice(x["gaps"], 1, i + 1)) + _sum(F.slice(x["sizes"], 1, i))
-            return F.when(wanted(hit), F.struct(start.alias("start"), F.lit(kind).alias("kind"),
-                                                (start + F.length(hit)).alias("end")))
-
-        return F.filter(F.transform(x["hits"], span), lambda s: s.isNotNull())
+        # Before a hit lie the pieces up to it and the hits before it; both sums run over the whole text.
+        ends = _running(F.zip_with(x["gaps"], x["sizes"], lambda gap, size: gap + F.coalesce(size, F.lit(0))), _add)
+        spans = F.zip_with(x["hits"], F.slice(ends, 1, F.size(x["hits"])), lambda hit, end: F.when(
+            wanted(hit), F.struct((end - F.length(hit)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"))))
+        return F.filter(spans, lambda s: s.isNotNull())
 
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     found = _let(hits, lambda h: F.struct(
@@ -105,8 +104,48 @@ def _matches(text: Column, pattern: str, kind: int, wanted: Callable[[Column], C
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0), lambda total, v: total + v)
+def _add(a: Column, b: Column) -> Column:
+    return a + b
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each value merged with all before it.
+
+    Spark's array functions have no running total.  Totals of blocks as long as
+    their number keep the work at n * sqrt(n) for n values.
+    """
+    def total(some: Column) -> Column:
+        return F.aggregate(F.slice(some, 2, F.greatest(F.size(some), F.lit(1))), F.get(some, 0), merge)
+
+    def within(block: Column) -> Column:
+        return F.transform(block, lambda _, i: total(F.slice(block, 1, i + 1)))
+
+    def joined(blocks: Column) -> Column:
+        return _let(_let(F.transform(blocks, total), within), lambda before: F.flatten(F.transform(blocks, lambda block, b: F.when(
+            b == 0, within(block)).otherwise(_let(F.get(before, b - 1), lambda earlier: F.transform(
+                within(block), lambda value: merge(earlier, value)))))))
+
+    def dealt(v: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(v))).cast("int")
+        blocks = _let(width, lambda w: F.transform(F.sequence(F.lit(0), F.size(v) - 1, w), lambda at: F.slice(v, at + 1, w)))
+        return F.when(F.size(v) > 0, _let(blocks, joined)).otherwise(v)
+
+    return _let(values, dealt)
+
+
+def _apart(spans: Column) -> Column:
+    """``spans``, in order, without those of the models that overlap one of a pattern."""
+    def judged(s: Column) -> Column:
+        fixed = lambda span, place, other: F.when(span["kind"] < BASE_KINDS, span[place]).otherwise(F.lit(other))
+        reached = _running(F.transform(s, lambda span: fixed(span, "end", 0)), lambda a, b: F.greatest(a, b))
+        # The next pattern's start is a running minimum from the end.
+        ahead = F.reverse(_running(F.reverse(F.transform(s, lambda span: fixed(span, "start", 2**31 - 1))), lambda a, b: F.least(a, b)))
+        clear = F.zip_with(reached, ahead, lambda r, a: F.struct(r.alias("reached"), a.alias("ahead")))
+        kept = F.zip_with(s, clear, lambda span, c: F.when(
+            (span["kind"] < BASE_KINDS) | (c["reached"] <= span["start"]) & (c["ahead"] >= span["end"]), span))
+        return F.filter(kept, lambda span: span.isNotNull())
+
+    return _let(spans, lambda s: F.when(F.exists(s, lambda span: span["kind"] == BASE_KINDS), judged(s)).otherwise(s))
 
 
 def secret_spans(text: Column, ratios: list[float]) -> Column:
@@ -126,10 +165,7 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
     base = F.concat(*(_matches(text, pattern, kind, wanted) for kind, (pattern, wanted) in enumerate(_RULES)))
     random = _matches(text, _CANDIDATE, BASE_KINDS, lambda hit: hit.rlike("[A-Za-z]") & (ratio(hit) >= LEAST_RATIO))
 
-    def apart(spans: Column) -> Callable[[Column], Column]:
-        return lambda new: ~F.exists(spans, lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"]))
-
-    return F.array_sort(_let(base, lambda spans: F.concat(spans, F.filter(random, apart(spans)))))
+    return _apart(F.array_sort(F.concat(base, random)))
 
 
 def _listed(spans: Column) -> Column:

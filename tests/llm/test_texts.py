@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import re
 import time
 from collections import Counter
 
@@ -83,6 +84,43 @@ def test_secret_spans(spark):
     assert clean[2] is None and clean[3] == ordinary
 
 
+def _plain_spans(text, ratios):
+    """The same spans by Python's own patterns, every pair of spans compared."""
+    text, size = text or "", len(secret_scan.ALPHABET)
+    assign = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    found = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[1]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    more = []
+    for m in re.finditer("[A-Za-z0-9+/_=-]{16,}", text):
+        codes = [secret_scan.ALPHABET.index(c) for c in m[0]]
+        ratio = sum(ratios[a * size + b] for a, b in zip(codes, codes[1:]))
+        if re.search("[A-Za-z]", m[0]) and ratio >= secret_scan.LEAST_RATIO and not any(
+                a < m.end() and m.start() < b for a, _, b in found):
+            more.append((m.start(), 3, m.end()))
+    return ",".join(f"{secret_scan.KINDS[k]}:{a}:{b}" for a, k, b in sorted(found + more))
+
+
+def test_secret_spans_equal_a_plain_search(spark):
+    rng = random.Random(12)
+    parts = ["token=", "Secret: '", "api_key", " ", " ", "\n", "é", "💥", "AKIA", "Q7XZ2PL9K4MW8RTV", "0f3a9c", "deadbeef" * 3, "word", "_", "x9Kq/Zp2+Lm7Vt4=", "="]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(300)] + [None, "", "deadbeef" * 3]
+    ordinary = "many ordinary words name the settings of a program in its configuration files"
+    ratios = secret_scan.train(secret_scan.labelled_samples(
+        spark.createDataFrame([(i, f"{ordinary} {i}") for i in range(300)], "doc_id long, text string")))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(0, texts[0], "y")], "doc_id long, text string, spans string")
+    rows = secret_scan.scanned(docs, ratios).collect()
+    assert len(rows) == len(texts) + 1 and secret_scan.scanned(docs.limit(0), ratios).collect() == []
+    assert [(r.doc_id, r.spans) for r in rows] == [(r.doc_id, _plain_spans(texts[r.doc_id], ratios)) for r in rows]
+    assert {s.split(":")[0] for r in rows for s in r.spans.split(",") if s} == set(secret_scan.KINDS)
+
+
+def test_a_long_list_of_checksums(spark):
+    text = "\n".join(f"{i:064x}  file" for i in range(20_000))
+    row = secret_scan.scanned(spark.createDataFrame([(1, text)], "doc_id long, text string"), [0.0] * len(secret_scan.ALPHABET) ** 2).first()
+    assert row.n_hex == 20_000 and row.spans.endswith(f"hex:{len(text) - 70}:{len(text) - 6}")
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("just &amp; text", "just & text"), ("<p>a<p>b<br>c", "a b c"),
     ("<nav><a>Menu</a></nav><article><h1>T<b>it</b>le</h1><p>Body  text\n here.</article><footer>f</footer>", "Title Body text here."),
