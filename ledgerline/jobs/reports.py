@@ -9,8 +9,9 @@ from ledgerline.plans.warehouse import build_star
 from ledgerline.plans import reports
 from ledgerline.plans.baskets import order_products, products_together
 from ledgerline.plans.cleaning import clean_messages, decode_messages
-from ledgerline.plans.customers import cohort_retention
+from ledgerline.plans.customers import cohort_retention, customer_values, value_scores
 from ledgerline.plans.delivery import delivery_differences
+from ledgerline.plans.ledger import MESSAGE, ledger_entries
 from ledgerline.schemas import SALES_COLUMNS
 from ledgerline.session import cut_lineage, read_table
 
@@ -120,3 +121,14 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_export_with_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported lines that never arrived intact, and messages that match no exported line."""
     return delivery_differences(read_table(spark, tables_dir, "order_lines"), decode_messages(messages(spark, tables_dir)))
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    lines = deduped_lines(spark, tables_dir, ["row_id", "order_id", "order_date", "customer_id", "sales"])
+    return value_scores(cut_lineage(customer_values(lines), "customer_values"))
+
+
+def sales_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales line and later correction as ledger entries."""
+    return ledger_entries(clean_messages(messages(spark, tables_dir), keep=MESSAGE))

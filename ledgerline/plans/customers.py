@@ -1,13 +1,16 @@
-"""Customers over time: segment history and how many come back."""
+"""Customers over time: segment history, how many come back and what they are worth."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.money import money_parts, money_total
 from ledgerline.functions.text import WHITE_SPACE, folded, names_nothing, names_something_sql
 from ledgerline.operators.latest import latest_per_key
+from ledgerline.operators.ranks import rank_bounds, rank_score
 from ledgerline.plans.cleaning import CLEAN_LINES_CTE
+from ledgerline.plans.reports import DEDUPE_RESENT_LINES_SQL
 
 
 def customer_history(clean: DataFrame) -> DataFrame:
@@ -60,6 +63,31 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
     )
 
 
+SCORES = {"recency_score": "last_order", "frequency_score": "orders", "monetary_score": "sales"}
+
+
+def customer_values(lines: DataFrame) -> DataFrame:
+    """Last order date, number of orders and sales of each customer, over dated lines that name one.
+
+    Lines are summed by order first, so a customer with a large share of them
+    is spread over many tasks.
+    """
+    named = lines.where(F.col("order_date").isNotNull() & ~names_nothing(F.col("customer_id")))
+    orders = named.groupBy("customer_id", "order_id").agg(F.max("order_date").alias("last_order"), *money_parts("sales"))
+    return orders.groupBy("customer_id").agg(
+        F.max("last_order").alias("last_order"), F.count(F.lit(1)).alias("orders"), money_total("sales").alias("sales"))
+
+
+def value_scores(customers: DataFrame, parts: int = 5) -> DataFrame:
+    """``customers`` with a score from 1 to ``parts``, the best, for recency, frequency and sales.
+
+    Equal values get equal scores.  ``customers`` is read once per score, so
+    pass stored rows.
+    """
+    scores = {name: rank_score(column, rank_bounds(customers, column, parts)) for name, column in SCORES.items()}
+    return customers.withColumns(scores)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL
 
@@ -84,3 +112,13 @@ CUSTOMER_COHORT_RETENTION_SQL = CLEAN_LINES_CTE + (
     "SELECT CAST(c AS DATE) AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_later, cohort_size, "
     "count(DISTINCT customer_id) AS customers FROM dated JOIN cohorts USING (customer_id) JOIN sizes USING (c) GROUP BY ALL"
 )
+
+CUSTOMER_VALUE_SCORES_SQL = (
+    "WITH lines AS (" + DEDUPE_RESENT_LINES_SQL + "),\n"
+    "c AS (SELECT customer_id, max(order_date) AS last_order, count(DISTINCT order_id) AS orders, "
+    "CAST(sum(CAST(sales AS DECIMAL(30,4))) AS DOUBLE) AS sales FROM lines WHERE order_date IS NOT NULL AND "
+    + names_something_sql("customer_id") + " GROUP BY 1)\n"
+    "SELECT *, " + ", ".join(
+        f"CAST(1 + 5 * (rank() OVER (ORDER BY {column}) - 1) // (SELECT count(*) FROM c) AS INTEGER) AS {name}"
+        for name, column in SCORES.items()) + " FROM c"
+)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.jobs import market as market_jobs
 from ledgerline.jobs import reports, streams, warehouse
-from ledgerline.plans import baskets, customers, delivery, market
+from ledgerline.operators.ranks import rank_bounds, rank_score
+from ledgerline.plans import baskets, customers, delivery, ledger, market
 from ledgerline.plans import warehouse as star
 from ledgerline.plans.cleaning import decode_messages
 from ledgerline.schemas import MESSAGE_SCHEMA, RAW_SALES_SCHEMA, SALES_COLUMNS
@@ -25,6 +26,9 @@ CASES = [
     (reports.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (reports.reconcile_export_with_topic, delivery.RECONCILE_EXPORT_WITH_TOPIC_SQL),
     (market_jobs.sector_daily_trading, market.SECTOR_DAILY_TRADING_SQL),
+    (market_jobs.market_warehouse_run, market.DAILY_RETURNS_SQL),
+    (reports.customer_value_scores, customers.CUSTOMER_VALUE_SCORES_SQL),
+    (reports.sales_ledger, ledger.SALES_LEDGER_SQL),
     (streams.archive_raw_messages, streams.ARCHIVE_RAW_MESSAGES_SQL),
     (warehouse.read_fact_by_ranges, star.FACT_SALES_SQL),
 ]
@@ -36,6 +40,31 @@ def test_job_matches_sql(spark, scale, job, sql):
     assert_same_rows(rows_of_spark(job(spark, data_dir(scale))), rows_of_duck(duck(scale), sql), job.__name__)
 
 
+@pytest.mark.parametrize("values", [[], [3], [1, 2], [5] * 9, [1, 1, 1, 1, 1, 1, 2], [7, 7, 8, None, 9, 9, 9, 12], list(range(103))])
+def test_scores_by_rank(spark, values):
+    rows = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(4)
+    score = rank_score("v", rank_bounds(rows, "v", 5))
+    known = [v for v in values if v is not None]
+    want = {v: 1 + 5 * sum(o < v for o in known) // len(known) for v in known}
+    assert {r.v: r.s for r in rows.where("v is not null").select("v", score.alias("s")).collect()} == want
+
+
+def test_ledger_entries_add_up_to_the_lines_as_last_sent(spark):
+    totals = lambda rows: {tuple(r)[:3]: tuple(r)[3:] for r in rows.groupBy("order_date", "customer_id", "product_id").agg(
+        F.sum("quantity"), F.sum(F.col("sales").cast("decimal(30,4)")), F.sum(F.col("profit").cast("decimal(30,4)"))).collect()}
+    entries = totals(reports.sales_ledger(spark, data_dir("sf0.01")))
+    lines = totals(reports.dedupe_resent_lines(spark, data_dir("sf0.01")))
+    assert {k: v for k, v in entries.items() if any(v)} == {k: v for k, v in lines.items() if any(v)}
+
+
+def test_a_repeated_market_run_gives_the_same_mart(spark):
+    first = rows_of_spark(market_jobs.market_warehouse_run(spark, data_dir("odd"), "market_twice"))
+    again = rows_of_spark(market_jobs.market_warehouse_run(spark, data_dir("odd"), "market_twice"))
+    assert_same_rows(again, first, "market run")
+    reasons = {r.reason for r in spark.table("market_twice.overview_failures").collect()}
+    assert reasons and None not in reasons
+
+
 def _day(n):
     return datetime.date(2024, 1, 1) + datetime.timedelta(n)
 
