@@ -5,12 +5,14 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledgerline.llm.cap_filters import CapFilters
 from ledgerline.llm.components import components
 from ledgerline.llm.near_dedup import distinct_documents, near_duplicates, shingles, sketches
 from ledgerline.llm.passage_dedup import repeated_passages, without_repeats
-from ledgerline.llm.vector_dedup import near_vectors
+from ledgerline.llm.vector_dedup import PASSED, _lister, near_vectors
 
 
 def prose(rng, n):
@@ -117,6 +119,33 @@ def test_vectors_match_brute_force(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_filters_of_a_vector_do_not_grow_with_their_number():
+    rng = np.random.default_rng(4)
+    x, away = rng.standard_normal((2, 2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    near = 0.98 * x + (1 - 0.98**2) ** 0.5 * away / np.linalg.norm(away, axis=1, keepdims=True)
+    for words in (16, 2000):
+        filters = CapFilters(64, words, 2, PASSED)
+        ours, theirs = filters.passing(x), filters.passing(near)
+        assert ours.shape == (2000, PASSED)
+        assert all(np.intersect1d(a, b).size for a, b in zip(ours, theirs))
+    first, second = CapFilters(64, 16, 2, PASSED).codewords()
+    products = (x[:, :32] @ first.T)[:, :, None] + (x[:, 32:] @ second.T)[:, None, :]
+    closest = np.argsort(-products.reshape(2000, -1), axis=1)[:, :PASSED]
+    assert (CapFilters(64, 16, 2, PASSED).passing(x) == np.sort(closest, axis=1)).all()
+
+
+def test_vectors_are_listed_in_small_steps():
+    vectors = np.random.default_rng(6).standard_normal((3000, 64)).astype(np.float32)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(3000)), pa.array([1] * 3000), pa.array([0] * 3000, pa.int32()), pa.array(list(vectors))],
+        ["vec_id", "copies", "label", "embedding"])
+    listed = list(_lister(4000, PASSED)(iter([batch])))
+    assert sum(len(b) for b in listed) == 3000 * PASSED
+    assert max(b.nbytes for b in listed) < 8_000_000
+
+
 def test_passages_are_cut_from_all_but_the_first(spark):
     rng = random.Random(8)
     sentence = lambda n: " ".join(prose(rng, n)).capitalize() + "."
