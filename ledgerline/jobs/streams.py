@@ -119,6 +119,8 @@ def declare_customer_store(spark: SparkSession, table: str = CUSTOMER_TABLE) ->
 
 def run_customer_upserts(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     sales_streams.start_customer_upserts(stream, table, checkpoint, bounded=True).awaitTermination()
+    # The stream moves the table in a session of its own, which this one does not notice.
+    spark.catalog.refreshTable(table)
     return spark.table(table).select("customer_id", "customer_name", "segment")
 
 

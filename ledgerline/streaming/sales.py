@@ -195,6 +195,8 @@ def start_customer_upserts(stream: DataFrame, table: str, checkpoint: str, bound
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # An earlier run may have moved the table since this session last read it.
+        spark.catalog.refreshTable(table)
         refresh_table(merge_customer_batch(spark.table(table), clean_messages(batch)), table)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)

@@ -10,7 +10,9 @@ import time
 
 import pytest
 
-from ledgerline.jobs.streams import quarantine_zone, run_clean_stream, sales_stream
+from ledgerline.jobs.streams import (
+    declare_customer_store, quarantine_zone, run_clean_stream, run_customer_upserts, sales_stream,
+)
 from ledgerline.schemas import MESSAGE_SCHEMA, SALES_HEADERS
 from ledgerline.session import fresh_name
 from ledgerline.sinks.files import write_csv
@@ -118,6 +120,17 @@ def test_dedupe_within_a_wide_window_equals_exact_dedupe(spark):
     assert results[0] == results[1]
 
 
+def test_customer_store_is_current_after_every_run(spark):
+    base = tempfile.mkdtemp()
+    table = declare_customer_store(spark, f"dwh.{fresh_name('customers')}")
+    for n in range(1, 4):
+        line = json.dumps({"Row ID": str(n), "Customer ID": f"C{n}", "Customer Name": "Made Up", "Segment": "Consumer"})
+        rows = [("sales", 0, n, datetime.datetime(2024, 1, 1), None, line.encode())]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(f"{base}/topic")
+        stored = run_customer_upserts(spark, message_files(spark, f"{base}/topic"), table, f"{base}/checkpoint")
+        assert sorted(r.customer_id for r in stored.collect()) == [f"C{i}" for i in range(1, n + 1)]
+
+
 def test_snapshot_keeps_line_breaks_inside_values(spark):
     # Made-up text with line breaks, as a name field might carry.
     df = spark.createDataFrame([("a\nb", "1"), ("c\r\nd", "2"), ("plain", "3")], "v string, i string")
