@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm import hash_counts, phrase_mining
+from ledgerline.llm.words import stable_hashes
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, count string"
 
@@ -68,6 +69,19 @@ def test_rare_phrases_and_empty_tables_give_nothing(spark):
     assert phrase_mining.collocations(docs.limit(0)).collect() == []
 
 
+def test_texts_are_cut_together_as_they_are_alone(monkeypatch):
+    texts = [None, *_texts(40), "", "One", "...", "a b", None]
+    cut = lambda rows: [c.tolist() if isinstance(c, np.ndarray) else c for c in phrase_mining._chunks(rows, 2)]
+    alone = [cut([t]) for t in texts]
+    hashed = []
+    monkeypatch.setattr(phrase_mining, "stable_hashes", lambda words: hashed.append(1) or stable_hashes(words))
+    text, chunks, units, words = cut(texts)
+    assert len(hashed) == 2
+    assert text == [i for i, rows in enumerate(alone) for _ in rows[0]]
+    for at, together in enumerate((chunks, units, words), 1):
+        assert together == [value for rows in alone for value in rows[at]]
+
+
 def test_key_lists_survive_packing():
     for keys in [[], [0], [5, 9, (1 << hash_counts.KEY_BITS) - 1]]:
         assert hash_counts.unpack_sorted(hash_counts.pack_sorted(np.array(keys, np.uint64))).tolist() == keys
